@@ -2,9 +2,10 @@
 
 A ``row_number()`` over a window without ``partitionBy`` runs in one task. Here the
 rows are range-partitioned on the order columns, numbered inside each partition
-(``monotonically_increasing_id`` counts rows of a partition in order), and each
-partition adds the number of rows of the partitions before it. The offset table
-has one row per partition, so broadcasting it is bounded by the partition count.
+(``monotonically_increasing_id`` counts rows of a partition in order), written
+once to the checkpoint folder, and each partition adds the number of rows of the
+partitions before it. The offset table has one row per partition, so
+broadcasting it is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingforge.session import cut_lineage
+
 _LOCAL_BITS = 33
 
 
@@ -29,6 +32,9 @@ def with_dense_index(df: DataFrame, order: list[str | Column], name: str, start:
               .withColumn("_rf_mid", F.monotonically_increasing_id())
               .withColumn("_rf_part", F.shiftright("_rf_mid", _LOCAL_BITS))
               .withColumn("_rf_local", F.col("_rf_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    # Range bounds are sampled anew whenever the exchange runs, so the numbered rows
+    # are materialised once and both the counts and the numbering read that copy.
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_rf_part").agg(F.count(F.lit(1)).alias("_rf_n"))
     before = Window.orderBy("_rf_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

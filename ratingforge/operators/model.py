@@ -90,6 +90,8 @@ def stand_in_model(train: DataFrame, rank: int = 8) -> FactorModel:
 
 def dot(p: Column, q: Column, rank: int) -> Column:
     """p . q as ((p0*q0 + p1*q1) + ...), unrolled so it compiles to plain arithmetic."""
+    if rank == 0:
+        return F.when(p.isNotNull() & q.isNotNull(), F.lit(0.0))
     return reduce(lambda acc, k: acc + p[k] * q[k], range(1, rank), p[0] * q[0])
 
 
@@ -211,3 +213,109 @@ def model_table(model: FactorModel) -> DataFrame:
                                             F.col("user_id").alias("id"), "bias")) \
         .unionByName(model.items.select(F.lit("item").alias("side"),
                                         F.col("movie_id").alias("id"), "bias"))
+
+
+def residual_ratings(train: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Training rows with ``resid`` = rating - mu - b_u - b_i (missing biases are 0)."""
+    return (train.select("user_id", "movie_id", "rating")
+            .join(users.select("user_id", F.col("bias").alias("_bu")), "user_id", "left")
+            .join(items.select("movie_id", F.col("bias").alias("_bi")), "movie_id", "left")
+            .withColumn("resid", F.col("rating") - F.lit(mu) - F.coalesce("_bu", F.lit(0.0))
+                        - F.coalesce("_bi", F.lit(0.0)))
+            .drop("_bu", "_bi"))
+
+
+# MLlib's ALS solves each half-step exactly, so it needs a stronger explicit penalty
+# than a per-rating SGD penalty of the same name, whose few small steps from a small
+# start regularise implicitly. regParam = REG_SCALE * reg_all.
+REG_SCALE = 10.0
+
+
+@dataclass
+class AlsInput:
+    """Residual ratings on dense integer indices, ready for ALS, with the index maps."""
+
+    mu: float
+    users: DataFrame       # user_id, bias
+    items: DataFrame       # movie_id, bias
+    data: DataFrame        # _u, _i, resid
+    user_index: DataFrame  # user_id, _u
+    item_index: DataFrame  # movie_id, _i
+
+
+def als_input(train: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> AlsInput:
+    """Residuals of the bias model on dense 32-bit indices (ordered by id).
+
+    ALS needs integer ids; natural ids may exceed 32 bits, so they are re-keyed
+    and mapped back after fitting. The result is checkpointed so several fits
+    (a grid of settings) reuse it.
+    """
+    from ratingforge.operators.keys import with_dense_index
+
+    resid = residual_ratings(train, mu, users, items)
+    uidx = with_dense_index(resid.select("user_id").distinct(), ["user_id"], "_u", start=0) \
+        .select("user_id", F.col("_u").cast("int").alias("_u"))
+    iidx = with_dense_index(resid.select("movie_id").distinct(), ["movie_id"], "_i", start=0) \
+        .select("movie_id", F.col("_i").cast("int").alias("_i"))
+    uidx = cut_lineage(uidx)
+    iidx = cut_lineage(iidx)
+    data = cut_lineage(resid.join(uidx, "user_id").join(iidx, "movie_id")
+                       .select("_u", "_i", "resid"))
+    return AlsInput(mu, users, items, data, uidx, iidx)
+
+
+def _als_blocks(df: DataFrame) -> int:
+    """User and item block count: one per shuffle partition, at most 64."""
+    return max(1, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 64))
+
+
+def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float = 0.02,
+            seed: int = 42, blocks: int | None = None) -> FactorModel:
+    """ALS factors on prepared residuals; returns the full model (biases and factors).
+
+    ALS partitions users and items into blocks and exchanges factor blocks each
+    iteration; it checkpoints its state into the session's checkpoint folder.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    n_blocks = blocks or _als_blocks(prepared.data)
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg * REG_SCALE, userCol="_u", itemCol="_i",
+              ratingCol="resid", seed=seed, nonnegative=False, implicitPrefs=False,
+              coldStartStrategy="nan", checkpointInterval=10,
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks)
+    fitted = als.fit(prepared.data)
+    uf = fitted.userFactors.select(F.col("id").alias("_u"),
+                                   F.col("features").cast("array<double>").alias("factors"))
+    itf = fitted.itemFactors.select(F.col("id").alias("_i"),
+                                    F.col("features").cast("array<double>").alias("factors"))
+    model_users = cut_lineage(prepared.users.select("user_id", "bias")
+                              .join(prepared.user_index, "user_id").join(uf, "_u").drop("_u"))
+    model_items = cut_lineage(prepared.items.select("movie_id", "bias")
+                              .join(prepared.item_index, "movie_id").join(itf, "_i").drop("_i"))
+    return FactorModel(prepared.mu, model_users, model_items, rank)
+
+
+def fit_factors(train: DataFrame, mu: float, users: DataFrame, items: DataFrame,
+                rank: int = 100, max_iter: int = 20, reg: float = 0.02, seed: int = 42) -> FactorModel:
+    """Latent factors by alternating least squares on the residuals of a bias model."""
+    return fit_als(als_input(train, mu, users, items), rank, max_iter, reg, seed)
+
+
+def train_model(train: DataFrame, rank: int = 100, max_iter: int = 20, reg: float = 0.02,
+                seed: int = 42, bias_passes: int = 1, damping_scale: float = 1.0) -> FactorModel:
+    """Biases (``bias_passes`` alternating passes) and then ALS factors on their residuals.
+
+    ``damping_scale`` multiplies both bias dampings; a smaller value lets the
+    biases follow the data more closely.
+    """
+    train = train.select("user_id", "movie_id", "rating")
+    mu, users, items = fit_biases(train, bias_passes, ITEM_DAMPING * damping_scale,
+                                  USER_DAMPING * damping_scale)
+    return fit_factors(train, mu, users, items, rank, max_iter, reg, seed)
+
+
+def bias_only(model: FactorModel) -> FactorModel:
+    """The same model without its factors."""
+    empty = F.array().cast("array<double>").alias("factors")
+    return FactorModel(model.mu, model.users.select("user_id", "bias", empty),
+                       model.items.select("movie_id", "bias", empty), 0)

@@ -257,3 +257,17 @@ VALIDATE_MODEL_SQL = f"""SELECT rmse, mae, coalesce(rmse <= 1.0 AND mae <= 0.8 A
        AND NOT isnan(mae), false) AS passed
 FROM ({EVALUATE_MODEL_SQL})"""
 
+
+
+def fit_factors(spark: SparkSession, folder: str, rank: int = 100, max_iter: int = 20,
+                reg: float = 0.02, seed: int = 42) -> DataFrame:
+    """Latent factors of users and movies on the residuals of a one-pass bias model,
+    fitted on the training part of the hold-out split."""
+    train, _ = mdl.holdout_split(_valid(RawTables(spark, folder)))
+    train = mdl.cut_lineage(train.select("user_id", "movie_id", "rating"))
+    mu, users, items = mdl.fit_biases(train, passes=1)
+    model = mdl.fit_factors(train, mu, users, items, rank, max_iter, reg, seed)
+    return model.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"),
+                              F.col("factors").cast("array<float>").alias("factors")) \
+        .unionByName(model.items.select(F.lit("item").alias("side"), F.col("movie_id").alias("id"),
+                                        F.col("factors").cast("array<float>").alias("factors")))
