@@ -247,12 +247,19 @@ def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def rating_summary(valid: DataFrame) -> DataFrame:
-    """Rows, exact distinct users and movies, mean, interpolated median and sample std."""
-    return valid.agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"), F.avg("rating").alias("mean"),
-        F.percentile("rating", F.lit(0.5)).alias("median"),
-        F.stddev_samp("rating").alias("std"))
+    """Rows, exact distinct users and movies, mean, interpolated median and sample std.
+
+    The distinct counts run as their own aggregates: mixing them with the median
+    in one aggregate would copy every row once per distinct column.
+    """
+    spark = valid.sparkSession
+    moments = valid.agg(F.count(F.lit(1)), F.avg("rating"),
+                        F.percentile("rating", F.lit(0.5)), F.stddev_samp("rating")).first()
+    n_users = valid.select("user_id").distinct().count()
+    n_movies = valid.select("movie_id").distinct().count()
+    return spark.createDataFrame(
+        [(moments[0], n_users, n_movies, moments[1], moments[2], moments[3])],
+        "n_ratings bigint, n_users bigint, n_movies bigint, mean double, median double, std double")
 
 
 def user_box_stats(valid: DataFrame, users: int = 100) -> DataFrame:

@@ -39,15 +39,29 @@ def catalogue_ids(movies_raw: DataFrame) -> DataFrame:
     return movies_raw.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
 
 
+# "Latest, then larger rating" as one 64-bit key: ts * 2^21 + floor(rating * 2^18).
+# Ratings on the scale (at most 5.0) use fewer than 21 bits, epoch seconds fit in 42
+# bits, so the key orders rows by ts and then by rating, to 1/262144 of a star.
+_RATING_BITS = 21
+_RATING_SCALE = 1 << 18
+
+
+def last_rating_key(ts: str = "ts", rating: str = "rating") -> Column:
+    return (F.col(ts) * F.lit(1 << _RATING_BITS)
+            + F.floor(F.col(rating) * F.lit(_RATING_SCALE)))
+
+
 def keep_last_rating(df: DataFrame, keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
     """Per key, the row with the largest ts, ties to the larger rating.
 
-    An aggregate (partial on the map side), not a window, so a pair that repeats
-    many times never gathers in one task.
+    A hash aggregate with map-side combining (``max_by`` over a fixed-width key),
+    not a window or a sort, so a pair that repeats many times never gathers in
+    one task. Ratings must already be on the scale.
     """
+    order = last_rating_key()
     return (df.groupBy(*keys)
-            .agg(F.max(F.struct("ts", "rating")).alias("last"))
-            .select(*keys, F.col("last.rating").alias("rating"), F.col("last.ts").alias("ts")))
+            .agg(F.max_by("rating", order).alias("rating"), F.max("ts").alias("ts"))
+            .select(*keys, "rating", "ts"))
 
 
 def drop_invalid(ratings_raw: DataFrame) -> DataFrame:
