@@ -47,3 +47,37 @@ RATING_DATE_SQL = "(DATE '1970-01-01' + CAST(trunc(ts / 86400.0) AS INTEGER))"
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
+
+# Decoded rating messages: one row per (partition, offset); a field of the wrong JSON
+# type reads as null; parsed is false unless the payload is a JSON object.
+DECODED_CTE = """
+msgs AS (SELECT DISTINCT * FROM rating_events),
+dec0 AS (
+  SELECT kafka_partition, kafka_offset, received_at, payload,
+         coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false)
+           AS parsed
+  FROM msgs),
+decoded AS (
+  SELECT kafka_partition, kafka_offset, received_at, parsed,
+         CASE WHEN parsed THEN CASE WHEN json_type(payload, '$.user_id') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(payload, '$.user_id') AS BIGINT) END END AS user_id,
+         CASE WHEN parsed THEN CASE WHEN json_type(payload, '$.movie_id') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(payload, '$.movie_id') AS BIGINT) END END AS movie_id,
+         CASE WHEN parsed THEN CASE WHEN json_type(payload, '$.rating')
+                                         IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(payload, '$.rating') AS DOUBLE) END END AS rating,
+         CASE WHEN parsed THEN CASE WHEN json_type(payload, '$.timestamp') = 'VARCHAR'
+              THEN TRY_CAST(json_extract_string(payload, '$.timestamp') AS TIMESTAMP) END END
+           AS event_time
+  FROM dec0)"""
+
+# Validated messages: the first failing rule, or null when accepted.
+VALIDATED_CTE = DECODED_CTE + """,
+validated AS (
+  SELECT *, CASE WHEN NOT parsed THEN 'unparsable'
+                 WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL THEN 'missing_field'
+                 WHEN user_id <= 0 THEN 'bad_user'
+                 WHEN movie_id <= 0 THEN 'bad_movie'
+                 WHEN isnan(rating) OR rating < 0.5 OR rating > 5.0 THEN 'bad_rating' END AS reason
+  FROM decoded),
+accepted AS (SELECT * FROM validated WHERE reason IS NULL)"""

@@ -177,3 +177,18 @@ def test_movies_csv_keeps_quoted_titles(spark):
     rows = read_movies_csv(spark, os.path.join(folder, "movies.csv")).orderBy("line_no").collect()
     assert rows[0]["title"] == 'Say "Hi", The (1995)' and rows[0]["line_no"] == 2
     assert rows[1]["line_no"] == 3
+
+
+def test_encoded_messages_decode_to_the_same_ratings(spark, sf001):
+    from ratingforge.streaming import events as ev
+    accepted, _ = ev.split_valid(ev.validate_rating_events(
+        ev.decode_rating_events(RawTables(spark, sf001).rating_events)))
+    encoded = ev.encode_rating_events(accepted)
+    as_events = encoded.join(accepted.select("kafka_partition", "kafka_offset", "received_at"),
+                             ["kafka_partition", "kafka_offset"]) \
+        .select("kafka_partition", "kafka_offset", "received_at", F.col("value").alias("payload"))
+    back = ev.decode_rating_events(as_events)
+    cols = ["kafka_partition", "kafka_offset", "user_id", "movie_id", "rating", "event_time"]
+    assert sorted(map(tuple, back.select(*cols).collect())) == \
+        sorted(map(tuple, accepted.select(*cols).collect()))
+    assert encoded.where(F.col("key").isNotNull()).count() == 0
