@@ -35,3 +35,13 @@ def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
     return None if row is None else row[0]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -7,6 +7,8 @@ per-entity figures are grouped aggregates.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 from ratingforge.functions.columns import SCALE_MAX, SCALE_MIN, genre_list, rating_date, year_month
 from ratingforge.operators.catalogue import genre_tokens
 from ratingforge.operators.common import exact_mean_2dp, scalar, top_k
+from ratingforge.operators.keys import with_dense_index
 
 
 def _rating_stats(valid: DataFrame, key: str) -> DataFrame:
@@ -223,27 +226,72 @@ def _present(df: DataFrame, name: str):
     return c
 
 
+def exact_quantiles(values: DataFrame, columns: list[str],
+                    probs: tuple[float, ...]) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns with linear interpolation at p*(n-1).
+
+    All columns are stacked as (column, value) pairs and ranked by one
+    range-partitioned sort (dense index); only the rows at the needed ranks are
+    fetched, so no task ever holds all distinct values of a column.
+    """
+    stacked = values.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns
+    ])).alias("s")).select("s.c", "s.v").where(F.col("v").isNotNull())
+    counts = {r["c"]: r["n"] for r in stacked.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    start, offset = {}, 0
+    for c in sorted(counts):
+        start[c] = offset
+        offset += counts[c]
+    wanted = set()
+    for c, n in counts.items():
+        for p in probs:
+            pos = p * (n - 1)
+            wanted.update({start[c] + int(math.floor(pos)), start[c] + int(math.ceil(pos))})
+    at = {}
+    if wanted:
+        ranked = with_dense_index(stacked, ["c", "v"], "_r", start=0)
+        at = {r["_r"]: r["v"] for r in ranked.where(F.col("_r").isin(sorted(wanted))).collect()}
+    out = {}
+    for c in columns:
+        n = counts.get(c, 0)
+        qs = []
+        for p in probs:
+            if n == 0:
+                qs.append(None)
+                continue
+            pos = p * (n - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            a, b = at[start[c] + lo], at[start[c] + hi]
+            qs.append(a + (b - a) * (pos - lo))
+        out[c] = qs
+    return out
+
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per numeric column: n, mean, sample std, min, exact interpolated quartiles, max.
 
-    Nulls and NaN are skipped. Quartiles use linear interpolation at p*(n-1).
+    Nulls and NaN are skipped. Moments come from one aggregate over all columns;
+    quartiles from ``exact_quantiles`` per column.
     """
+    spark = df.sparkSession
     columns = columns or [f.name for f in df.schema.fields
                           if isinstance(f.dataType, T.NumericType)]
+    present = df.select(*[_present(df, c).cast("double").alias(c) for c in columns])
     aggs = []
     for c in columns:
-        v = _present(df, c).cast("double")
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(v).alias("n"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-            F.max(v).alias("max")).alias(c))
-    one = df.agg(*aggs)
-    rows = one.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s"))
-    return rows.select(
-        "s.column_name", "s.n", "s.mean", "s.std", "s.min",
-        F.col("s.q")[0].alias("q1"), F.col("s.q")[1].alias("median"),
-        F.col("s.q")[2].alias("q3"), "s.max")
+        aggs += [F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.max(c)]
+    moments = present.agg(*aggs).first()
+    quartiles = exact_quantiles(present, columns, QUARTILES)
+    rows = []
+    for k, c in enumerate(columns):
+        n, mean, std, lo, hi = moments[5 * k: 5 * k + 5]
+        q1, med, q3 = quartiles[c]
+        rows.append((c, n, mean, std, lo, q1, med, q3, hi))
+    return spark.createDataFrame(rows, "column_name string, n bigint, mean double, std double, "
+                                       "min double, q1 double, median double, q3 double, max double")
 
 
 def rating_summary(valid: DataFrame) -> DataFrame:

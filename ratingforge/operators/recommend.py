@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingforge.functions.columns import SCALE_MAX, SCALE_MIN, genre_list
+from ratingforge.operators.common import broadcast_if_small
 from ratingforge.operators.model import FactorModel
 
 # Candidates x (rank + 2) doubles allowed in one broadcast; beyond it the
@@ -28,6 +29,8 @@ MAX_BROADCAST_CELLS = 20_000_000
 CELLS_PER_CHUNK = 2_000_000
 # Any raw score that can round (half-up, 2 dp) to at least the n-th best.
 ROUNDING_MARGIN = 0.0101
+# Bound on distinct genres of preference forms (a form offers a fixed list).
+MAX_GENRES = 10_000
 
 _CANDIDATE_OUT = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -226,8 +229,8 @@ def proxy_user(profiles: DataFrame, genre_proxy: DataFrame, default_genre: str =
     default genre's user. The genre table is a small fixed lookup, broadcast."""
     default = genre_proxy.where(F.col("genre") == default_genre).select("user_id").first()
     default_user = default[0] if default else None
-    lookup = F.broadcast(genre_proxy.select(F.col("genre").alias("_g"),
-                                            F.col("user_id").alias("_proxy")))
+    lookup = broadcast_if_small(genre_proxy.select(F.col("genre").alias("_g"),
+                                                   F.col("user_id").alias("_proxy")), MAX_GENRES)
     first = profiles.select("profile_id", F.get(F.col("genres"), 0).alias("_g"))
     return first.join(lookup, "_g", "left").select(
         "profile_id", F.coalesce("_proxy", F.lit(default_user)).cast("bigint").alias("proxy_user_id"))
@@ -254,7 +257,10 @@ def multi_genre_candidates(model: FactorModel, profiles: DataFrame, genre_proxy:
     pairs = wanted.select("user_id", "genre").distinct()
     pairs = known_users(model, pairs)
     genres = pairs.select("genre").distinct()
-    # Candidates per genre: the smallest catalogue ids whose genres contain it.
+    if genres.limit(MAX_GENRES + 1).count() > MAX_GENRES:
+        raise ValueError(f"more than {MAX_GENRES} distinct form genres")
+    # Candidates per genre: the smallest catalogue ids whose genres contain it. The
+    # substring test is a theta join against the (bounded) list of form genres.
     gw = Window.partitionBy("genre").orderBy("movie_id")
     cands = (F.broadcast(genres).join(cat.select("movie_id", "genres"),
                                       F.lower(cat["genres"]).contains(F.lower(genres["genre"])))
