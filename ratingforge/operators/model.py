@@ -45,8 +45,8 @@ def fit_biases(train: DataFrame, passes: int = 3, item_damping: int = ITEM_DAMPI
     biases start at 0. Bias tables are checkpointed each pass, so the plan stays
     one pass long. Returns (mu, users(user_id, bias), items(movie_id, bias)).
     """
-    mu = global_mean(train) if mu is None else mu
-    r = train.select("user_id", "movie_id", "rating")
+    r = cut_lineage(train.select("user_id", "movie_id", "rating"))
+    mu = global_mean(r) if mu is None else mu
     users = None
     items = None
     for _ in range(passes):
@@ -75,7 +75,12 @@ def stand_in_factors(ids: DataFrame, id_col: str, multiplier: int, rank: int = 8
 
 
 def stand_in_model(train: DataFrame, rank: int = 8) -> FactorModel:
-    """mu, one bias pass (items from r - mu, then users), and formula factors."""
+    """mu, one bias pass (items from r - mu, then users), and formula factors.
+
+    The training triples are materialised once, since the mean and both bias
+    passes read them.
+    """
+    train = cut_lineage(train.select("user_id", "movie_id", "rating"))
     mu = global_mean(train)
     items = train.groupBy("movie_id").agg(
         (F.sum(F.col("rating") - F.lit(mu)) / (F.count(F.lit(1)) + ITEM_DAMPING)).alias("bias"))

@@ -131,6 +131,12 @@ def _shortlist(model: FactorModel, users: DataFrame, candidates: DataFrame, n: i
     if exclude_col:
         cols.append(F.col(exclude_col).alias("exclude"))
     rows = users.select(*cols).join(u, "user_id", "left")
+    # Scoring cost grows with users x candidates, not with the bytes of the user
+    # rows, so the rows are spread over every core explicitly (a fixed-count
+    # repartition is not coalesced by adaptive execution).
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    rows = rows.repartition(parts, "user_id")
     out_schema = _CANDIDATE_OUT
     if sets is not None:
         bc = spark.sparkContext.broadcast(sets)
