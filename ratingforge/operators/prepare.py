@@ -115,6 +115,18 @@ class PreparedRatings:
     items: DataFrame
     report: dict
 
+    def funnel(self) -> DataFrame:
+        """The cleaning funnel as one row."""
+        r = self.report
+        spark = self.ratings.sparkSession
+        return spark.createDataFrame(
+            [(r["initial_rows"], r["null_values"], r["invalid_ratings"], r["duplicates"],
+              r["cold_start"], r["final_rows"], r["retention_pct"], r["users"], r["items"],
+              r["sparsity"], r["passes"], r["converged"])],
+            "initial_rows bigint, null_values bigint, invalid_ratings bigint, duplicates bigint, "
+            "cold_start bigint, final_rows bigint, retention_pct double, users bigint, "
+            "items bigint, sparsity double, passes int, converged boolean")
+
 
 def prepare_ratings(raw: DataFrame, min_user: int = 5, min_item: int = 5, max_iter: int = 10,
                     user: str = "user_id", item: str = "movie_id",

@@ -374,3 +374,14 @@ SELECT count(*) AS n_rows,
           (SELECT movie_id FROM ratings_raw WHERE rating IS NOT NULL AND movie_id IS NOT NULL))
          AS unrated_movies
 FROM ratings_raw"""
+
+
+def movie_activity_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of the number of valid ratings per movie, empty bins kept."""
+    counts = prof.entity_counts(_valid(RawTables(spark, folder)), "movie_id")
+    return prof.histogram(counts, "n", bins)
+
+
+MOVIE_ACTIVITY_HISTOGRAM_SQL = _histogram_sql(
+    with_ctes(VALID_CTE) + ", vals AS (SELECT CAST(count(*) AS DOUBLE) AS v FROM valid "
+    "GROUP BY movie_id)", 50)

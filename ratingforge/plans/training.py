@@ -50,9 +50,34 @@ def prepare(spark: SparkSession, folder: str) -> prep.PreparedRatings:
 
 
 def write_mappings(prepared: prep.PreparedRatings, out_dir: str) -> None:
-    """Write the id-to-index and index-to-id mappings of both sides."""
+    """Write the id-to-index and index-to-id mappings of both sides and the cleaning funnel."""
     prepared.users.write.mode("errorifexists").parquet(os.path.join(out_dir, "user_index"))
     prepared.items.write.mode("errorifexists").parquet(os.path.join(out_dir, "item_index"))
+    prepared.funnel().write.mode("errorifexists").parquet(os.path.join(out_dir, "funnel"))
+
+
+def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed by each preparation step, rows kept, users, items, sparsity and
+    whether pruning converged, as one row."""
+    return prepare(spark, folder).funnel()
+
+
+CLEANING_FUNNEL_SQL = clean_then(k_core_sql("clean", 5, 5, 10)) + """,
+raw AS (SELECT count(*) AS initial_rows,
+               count(*) FILTER (WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+                                AND rating IS NOT NULL AND NOT isnan(rating)) AS present,
+               count(*) FILTER (WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+                                AND rating IS NOT NULL AND NOT isnan(rating)
+                                AND rating BETWEEN 0.5 AND 5.0) AS scaled
+        FROM ratings_raw),
+fin AS (SELECT count(*) AS final_rows, count(DISTINCT user_id) AS users,
+               count(DISTINCT movie_id) AS items FROM c10)
+SELECT initial_rows, initial_rows - present AS null_values, present - scaled AS invalid_ratings,
+       scaled - (SELECT count(*) FROM c0) AS duplicates,
+       (SELECT count(*) FROM c0) - final_rows AS cold_start, final_rows,
+       100.0 * final_rows / initial_rows AS retention_pct, users, items,
+       1.0 - final_rows / (users * items) AS sparsity, CAST(passes AS INTEGER) AS passes, converged
+FROM raw, fin, kc_meta"""
 
 
 def prepare_training_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,3 +296,14 @@ def fit_factors(spark: SparkSession, folder: str, rank: int = 100, max_iter: int
                               F.col("factors").cast("array<float>").alias("factors")) \
         .unionByName(model.items.select(F.lit("item").alias("side"), F.col("movie_id").alias("id"),
                                         F.col("factors").cast("array<float>").alias("factors")))
+
+
+def prediction_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hold-out row: actual rating, the model's raw estimate and the error
+    (estimate - actual), the pairs behind an actual-versus-predicted plot."""
+    model, test = stand_in(spark, folder, holdout=True)
+    return mdl.residuals(model, test)
+
+
+PREDICTION_RESIDUALS_SQL = _HOLDOUT + f"""
+SELECT user_id, movie_id, rating, score, score - rating AS err FROM ({scored_pairs('test')})"""

@@ -104,6 +104,9 @@ def load_star_schema(ratings_raw: DataFrame, movies_raw: DataFrame, out_dir: str
     n_users = dim_users.count()
     totals = prof.warehouse_summary(spark, n_movies, n_users,
                                     fact.select(F.col("rating").cast("double").alias("rating")))
+    # The load report: rule violations found in the inputs and the totals loaded.
+    violations.write.mode("errorifexists").parquet(os.path.join(out_dir, "report_violations"))
+    totals.write.mode("errorifexists").parquet(os.path.join(out_dir, "report_totals"))
     return WarehouseLoad(out_dir, dim_movies, dim_users, fact,
                          spark.read.parquet(paths["rejected_ratings"]), violations, totals)
 
