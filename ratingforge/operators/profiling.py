@@ -249,7 +249,10 @@ def exact_quantiles(values: DataFrame, columns: list[str],
             wanted.update({start[c] + int(math.floor(pos)), start[c] + int(math.ceil(pos))})
     at = {}
     if wanted:
-        ranked = with_dense_index(stacked, ["c", "v"], "_r", start=0)
+        # A row id after the value spreads runs of equal values (a hot rating) over
+        # several range partitions; equal values are interchangeable, so ranks hold.
+        spread = stacked.withColumn("_row", F.monotonically_increasing_id())
+        ranked = with_dense_index(spread, ["c", "v", "_row"], "_r", start=0)
         at = {r["_r"]: r["v"] for r in ranked.where(F.col("_r").isin(sorted(wanted))).collect()}
     out = {}
     for c in columns:
