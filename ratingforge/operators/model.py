@@ -248,25 +248,37 @@ class AlsInput:
     item_index: DataFrame  # movie_id, _i
 
 
+INT32_MAX = 2 ** 31 - 1
+
+
 def als_input(train: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> AlsInput:
-    """Residuals of the bias model on dense 32-bit indices (ordered by id).
+    """Residuals of the bias model keyed by 32-bit ids for ALS.
 
-    ALS needs integer ids; natural ids may exceed 32 bits, so they are re-keyed
-    and mapped back after fitting. The result is checkpointed so several fits
-    (a grid of settings) reuse it.
+    ALS needs integer ids. When the natural ids already fit in 32 bits (checked
+    with one aggregate) they are used as they are; otherwise they are re-keyed
+    densely (ordered by id) and mapped back after fitting. The residuals are
+    checkpointed so several fits (a grid of settings) reuse them.
     """
     from ratingforge.operators.keys import with_dense_index
 
     resid = residual_ratings(train, mu, users, items)
-    uidx = with_dense_index(resid.select("user_id").distinct(), ["user_id"], "_u", start=0) \
-        .select("user_id", F.col("_u").cast("int").alias("_u"))
-    iidx = with_dense_index(resid.select("movie_id").distinct(), ["movie_id"], "_i", start=0) \
-        .select("movie_id", F.col("_i").cast("int").alias("_i"))
-    uidx = cut_lineage(uidx)
-    iidx = cut_lineage(iidx)
-    data = cut_lineage(resid.join(uidx, "user_id").join(iidx, "movie_id")
-                       .select("_u", "_i", "resid"))
-    return AlsInput(mu, users, items, data, uidx, iidx)
+    lo_u, hi_u, lo_i, hi_i = resid.agg(F.min("user_id"), F.max("user_id"),
+                                       F.min("movie_id"), F.max("movie_id")).first()
+    fits = all(v is not None and 0 <= v <= INT32_MAX for v in (lo_u, hi_u, lo_i, hi_i))
+    if fits:
+        uidx = users.select("user_id", F.col("user_id").cast("int").alias("_u"))
+        iidx = items.select("movie_id", F.col("movie_id").cast("int").alias("_i"))
+        data = resid.select(F.col("user_id").cast("int").alias("_u"),
+                            F.col("movie_id").cast("int").alias("_i"), "resid")
+    else:
+        uidx = cut_lineage(with_dense_index(resid.select("user_id").distinct(), ["user_id"],
+                                            "_u", start=0)
+                           .select("user_id", F.col("_u").cast("int").alias("_u")))
+        iidx = cut_lineage(with_dense_index(resid.select("movie_id").distinct(), ["movie_id"],
+                                            "_i", start=0)
+                           .select("movie_id", F.col("_i").cast("int").alias("_i")))
+        data = resid.join(uidx, "user_id").join(iidx, "movie_id").select("_u", "_i", "resid")
+    return AlsInput(mu, users, items, cut_lineage(data), uidx, iidx)
 
 
 def _als_blocks(df: DataFrame) -> int:
