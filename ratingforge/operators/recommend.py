@@ -122,10 +122,25 @@ def _kernel(mu: float, rank: int, n: int, bc):
 
 
 def _shortlist(model: FactorModel, users: DataFrame, candidates: DataFrame, n: int,
-               group_col: str | None, exclude_col: str | None) -> DataFrame:
+               group_col: str | None, exclude_col: str | None, depth: int = 0) -> DataFrame:
     """(user_id, group, movie_id, score) rows holding every user's possible top n."""
     spark = users.sparkSession
     sets = _candidate_arrays(model, candidates, group_col)
+    if sets is None:
+        # Too many candidates for one broadcast: score them in hash blocks (salted by
+        # depth, so an oversized block splits differently) and merge the shortlists.
+        n_cells = candidates.count() * (model.rank + 2)
+        n_blocks = -(-n_cells // MAX_BROADCAST_CELLS)
+        salt = F.lit(f"candidate-block-{depth}")
+        blocks = [_shortlist(model, users,
+                             candidates.where(F.pmod(F.xxhash64(salt, "movie_id"),
+                                                     F.lit(n_blocks)) == b),
+                             n, group_col, exclude_col, depth + 1)
+                  for b in range(n_blocks)]
+        out = blocks[0]
+        for block in blocks[1:]:
+            out = out.unionByName(block)
+        return out
     u = model.users.select("user_id", "bias", "factors")
     cols = [F.col("user_id"), (F.col(group_col) if group_col else F.lit("")).alias("group")]
     if exclude_col:
@@ -134,24 +149,11 @@ def _shortlist(model: FactorModel, users: DataFrame, candidates: DataFrame, n: i
     # Scoring cost grows with users x candidates, not with the bytes of the user
     # rows, so the rows are spread over every core explicitly (a fixed-count
     # repartition is not coalesced by adaptive execution).
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                spark.sparkContext.defaultParallelism)
-    rows = rows.repartition(parts, "user_id")
-    out_schema = _CANDIDATE_OUT
-    if sets is not None:
-        bc = spark.sparkContext.broadcast(sets)
-        return rows.mapInPandas(_kernel(model.mu, model.rank, n, bc), out_schema)
-    # Too many candidates for one broadcast: score them in hash blocks and merge.
-    n_cells = candidates.count() * (model.rank + 2)
-    n_blocks = -(-n_cells // MAX_BROADCAST_CELLS)
-    parts = []
-    for b in range(n_blocks):
-        block = candidates.where(F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)) == b)
-        parts.append(_shortlist(model, users, block, n, group_col, exclude_col))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  spark.sparkContext.defaultParallelism)
+    rows = rows.repartition(n_parts, "user_id")
+    bc = spark.sparkContext.broadcast(sets)
+    return rows.mapInPandas(_kernel(model.mu, model.rank, n, bc), _CANDIDATE_OUT)
 
 
 def rank_shortlist(shortlist: DataFrame, n: int, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:

@@ -192,3 +192,14 @@ def test_encoded_messages_decode_to_the_same_ratings(spark, sf001):
     assert sorted(map(tuple, back.select(*cols).collect())) == \
         sorted(map(tuple, accepted.select(*cols).collect()))
     assert encoded.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_blocked_candidates_give_the_same_top_n(spark, sf001, monkeypatch):
+    valid = _valid(spark, sf001)
+    model = mdl.stand_in_model(valid)
+    cands = valid.select("movie_id").distinct()
+    rated = valid.groupBy("user_id").agg(F.collect_list("movie_id").alias("rated"))
+    whole = sorted(map(tuple, rec.top_n(model, rated, cands, 10, "rated").collect()))
+    monkeypatch.setattr(rec, "MAX_BROADCAST_CELLS", 500)
+    blocked = sorted(map(tuple, rec.top_n(model, rated, cands, 10, "rated").collect()))
+    assert blocked == whole
