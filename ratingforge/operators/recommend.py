@@ -41,29 +41,27 @@ _CANDIDATE_OUT = T.StructType([
 
 
 def _candidate_arrays(model: FactorModel, candidates: DataFrame, group_col: str | None):
-    """Collect (group -> sorted movie ids, biases, factor matrix) after a size check."""
+    """Collect (group -> sorted movie ids, biases, factor matrix) after a size check.
+
+    Returns None when the candidates exceed ``MAX_BROADCAST_CELLS``.
+    """
     import numpy as np
 
     items = model.items.select("movie_id", F.col("bias").alias("_bi"), F.col("factors").alias("_q"))
-    cols = ["movie_id"] + ([group_col] if group_col else [])
-    cand = candidates.select(*cols).distinct().join(items, "movie_id", "left")
-    n = cand.count()
-    if n * (model.rank + 2) > MAX_BROADCAST_CELLS:
+    group = (F.col(group_col) if group_col else F.lit("")).alias("_g")
+    cand = candidates.select("movie_id", group).distinct().join(items, "movie_id", "left")
+    if cand.count() * (model.rank + 2) > MAX_BROADCAST_CELLS:
         return None
-    groups: dict[str, list] = {}
-    for row in cand.toLocalIterator():
-        key = row[group_col] if group_col else ""
-        groups.setdefault(key, []).append(row)
+    pdf = cand.toPandas()
     out = {}
-    for key, rows in groups.items():
-        rows.sort(key=lambda r: r["movie_id"])
-        ids = np.array([r["movie_id"] for r in rows], dtype=np.int64)
-        bi = np.array([0.0 if r["_bi"] is None else r["_bi"] for r in rows], dtype=np.float64)
-        q = np.zeros((len(rows), model.rank), dtype=np.float64)
-        for j, r in enumerate(rows):
-            if r["_q"] is not None:
-                q[j, :] = r["_q"]
-        out[key] = (ids, bi, q)
+    for key, part in pdf.groupby("_g", sort=False):
+        part = part.sort_values("movie_id")
+        q = np.zeros((len(part), model.rank), dtype=np.float64)
+        for j, f in enumerate(part["_q"]):
+            if f is not None and len(f):
+                q[j, :] = f
+        out[key] = (part["movie_id"].to_numpy(dtype=np.int64),
+                    part["_bi"].fillna(0.0).to_numpy(dtype=np.float64), q)
     return out
 
 

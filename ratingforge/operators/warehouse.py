@@ -181,13 +181,15 @@ def constraint_violations(ratings_raw: DataFrame, movies_raw: DataFrame) -> Data
     """
     spark = ratings_raw.sparkSession
     r = F.col("rating")
-    base = ratings_raw.agg(
+    ids = catalogue_ids(movies_raw).withColumn("_known", F.lit(True))
+    base = ratings_raw.join(ids, "movie_id", "left").agg(
         F.count_if(r.isNull()).alias("rating_not_null"),
         F.count_if(r.isNotNull() & (F.isnan(r) | (r < 0.5) | (r > 5.0))).alias("rating_range"),
         F.count_if(F.col("user_id").isNull()).alias("user_not_null"),
-        F.count_if(F.col("movie_id").isNull()).alias("movie_not_null")).first()
-    fk = ratings_raw.where(F.col("movie_id").isNotNull()).select("movie_id") \
-        .join(catalogue_ids(movies_raw), "movie_id", "left_anti").count()
+        F.count_if(F.col("movie_id").isNull()).alias("movie_not_null"),
+        F.count_if(F.col("movie_id").isNotNull() & F.col("_known").isNull()).alias("movie_fk")
+    ).first()
+    fk = base["movie_fk"]
     pairs = ratings_raw.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
         .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n")) \
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
