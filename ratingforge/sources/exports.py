@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def export_csv_chunks(fact: DataFrame, out_dir: str, rows_per_chunk: int = 60_00
         F.count(F.lit(1)).alias("n_rows"))
     out = summary.select("chunk", F.col("first_rating_id").cast("bigint"),
                          F.col("last_rating_id").cast("bigint"), "n_rows")
-    result = spark_rows(out)
+    result = materialise(out, os.path.join(out_dir, "_chunks"))
     chunked.unpersist()
     return result
 
@@ -96,9 +97,11 @@ def _flatten_chunks(spark: SparkSession, out_dir: str) -> None:
         fs.delete(folder, True)
 
 
-def spark_rows(df: DataFrame) -> DataFrame:
-    """Materialise a small summary (one row per chunk or file) as a local DataFrame."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write a report (one row per chunk or file) to ``path`` and read it back, so it
+    no longer depends on the files it describes and never passes through the driver."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def stem_of(path_col: str = "path"):
@@ -124,9 +127,10 @@ def convert_csv_chunks(spark: SparkSession, src: str, dst: str) -> DataFrame:
     written with dynamic partition overwrite, so a rerun after a stop rewrites only
     its own chunks and never touches finished ones.
     """
+    run_dir = os.path.join(dst, "_runs", uuid.uuid4().hex)
     sources = list_files(spark, src).select("path", "length", stem_of().alias("stem"))
     done = converted_stems(spark, dst).withColumn("_done", F.lit(True))
-    status = sources.join(done, "stem", "left")
+    status = materialise(sources.join(done, "stem", "left"), os.path.join(run_dir, "before"))
     pending = [r["path"] for r in status.where(F.col("_done").isNull() & (F.col("length") > 0))
                .select("path").collect()]
     counts = spark.createDataFrame([], "stem string, n_ok bigint, n_bad bigint")
@@ -137,13 +141,14 @@ def convert_csv_chunks(spark: SparkSession, src: str, dst: str) -> DataFrame:
                 .option("ignoreCorruptFiles", "true").csv(pending)
                 .withColumn("stem", stem_of("_metadata.file_path")))
         rows = rows.persist()
-        counts = rows.groupBy("stem").agg(F.count_if(F.col("_corrupt").isNull()).alias("n_ok"),
-                                          F.count_if(F.col("_corrupt").isNotNull()).alias("n_bad"))
+        counts = materialise(
+            rows.groupBy("stem").agg(F.count_if(F.col("_corrupt").isNull()).alias("n_ok"),
+                                     F.count_if(F.col("_corrupt").isNotNull()).alias("n_bad")),
+            os.path.join(run_dir, "counts"))
         good = counts.where((F.col("n_ok") > 0) & (F.col("n_bad") == 0)).select("stem")
         out = rows.join(good, "stem", "left_semi").select(*[f.name for f in CHUNK_SCHEMA], "stem")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stem").parquet(dst))
-        counts = spark_rows(counts)
         rows.unpersist()
     result = status.join(counts, "stem", "left").select(
         "stem",
@@ -153,7 +158,7 @@ def convert_csv_chunks(spark: SparkSession, src: str, dst: str) -> DataFrame:
         .otherwise(F.lit("failed")).alias("status"),
         F.when(F.col("_done").isNull() & (F.col("n_bad") == 0), F.col("n_ok"))
         .otherwise(F.lit(0)).cast("bigint").alias("n_rows"))
-    return spark_rows(result)
+    return materialise(result, os.path.join(run_dir, "status"))
 
 
 def conversion_status(spark: SparkSession, src: str, dst: str) -> DataFrame:
