@@ -90,23 +90,28 @@ def start_ingest(stream: DataFrame, catalogue_ids: DataFrame, dim_users: DataFra
 def current_ratings(base: DataFrame, out_dir: str) -> DataFrame:
     """Latest rating per (user_id, movie_id) over base ratings and ingested events.
 
+    ``base`` holds one row per pair. Only the events are reduced per pair (latest
+    ts, then later received_at, then larger offset); the winners are merged into
+    the base with a full outer join on the pair, where an event wins ties on ts.
+    The base is never re-aggregated, and its partitioning by pair from its own
+    reduction serves the join.
+
     Columns: user_id, movie_id, rating, ts, source ('base' or 'stream').
     """
     spark = base.sparkSession
-    rows = base.select("user_id", "movie_id", "rating", "ts", F.lit(0).alias("_src"),
-                       F.lit(None).cast("timestamp_ntz").alias("received_at"),
-                       F.lit(None).cast("bigint").alias("kafka_offset"))
+    rows = base.select("user_id", "movie_id", "rating", "ts")
     events = _read_batches(spark, out_dir, "events")
-    if events is not None:
-        rows = rows.unionByName(events.select("user_id", "movie_id", "rating", "ts",
-                                              F.lit(1).alias("_src"), "received_at",
-                                              "kafka_offset"))
-    best = rows.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "_src", "received_at", "kafka_offset", "rating")).alias("b"))
-    return best.select("user_id", "movie_id", F.col("b.rating").alias("rating"),
-                       F.col("b.ts").alias("ts"),
-                       F.when(F.col("b._src") == 1, F.lit("stream")).otherwise(F.lit("base"))
-                       .alias("source"))
+    if events is None:
+        return rows.withColumn("source", F.lit("base"))
+    best = events.groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("ts", "received_at", "kafka_offset", "rating")).alias("e"))
+    merged = rows.join(best, ["user_id", "movie_id"], "full")
+    take_event = F.col("e").isNotNull() & (F.col("ts").isNull() | (F.col("e.ts") >= F.col("ts")))
+    return merged.select(
+        "user_id", "movie_id",
+        F.when(take_event, F.col("e.rating")).otherwise(F.col("rating")).alias("rating"),
+        F.when(take_event, F.col("e.ts")).otherwise(F.col("ts")).alias("ts"),
+        F.when(take_event, F.lit("stream")).otherwise(F.lit("base")).alias("source"))
 
 
 def user_dimension(dim_users: DataFrame, out_dir: str) -> DataFrame:
