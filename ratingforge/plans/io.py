@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingforge.plans.warehouse import load_star_schema
+from ratingforge.plans.warehouse import BUILD_FACT_RATINGS_SQL, load_star_schema
 from ratingforge.session import work_dir
 from ratingforge.sources import exports
 from ratingforge.sources.files import read_parquet_parts
@@ -37,3 +37,11 @@ def read_training_extract(spark: SparkSession, folder: str, num_files: int | Non
     exports.export_parquet(loaded_fact(spark, folder), out)
     return read_parquet_parts(spark, out, num_files)
 
+
+
+EXPORT_RATINGS_CSV_CHUNKS_SQL = f"""
+SELECT CAST((pos - 1) // 60000 AS INTEGER) AS chunk, min(rating_id) AS first_rating_id,
+       max(rating_id) AS last_rating_id, count(*) AS n_rows
+FROM (SELECT rating_id, row_number() OVER (ORDER BY rating_id) AS pos
+      FROM ({BUILD_FACT_RATINGS_SQL}))
+GROUP BY chunk"""

@@ -333,6 +333,12 @@ def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
                                         for name in RAW_TABLES})
 
 
+TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM information_schema.columns "
+    f"WHERE table_name = '{name}') AS INTEGER) AS n_columns, (SELECT count(*) FROM {name}) AS n_rows"
+    for name in RAW_TABLES)
+
+
 def profile_links_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values and repeated rows per column of the links and tags files."""
     t = RawTables(spark, folder)
