@@ -203,3 +203,30 @@ def test_blocked_candidates_give_the_same_top_n(spark, sf001, monkeypatch):
     monkeypatch.setattr(rec, "MAX_BROADCAST_CELLS", 500)
     blocked = sorted(map(tuple, rec.top_n(model, rated, cands, 10, "rated").collect()))
     assert blocked == whole
+
+
+def test_ratings_csv_fails_fast_and_reads_by_position(spark):
+    import pytest
+
+    from ratingforge.sources.files import read_inferred_csv, read_ratings_csv
+    folder = _scratch()
+    # Rating and link files made up for the test.
+    with open(os.path.join(folder, "ratings.csv"), "w") as f:
+        f.write("userId,movieId,rating,timestamp\n1,10,4.5,964982703\n2,11,3.0,964981247\n")
+    rows = read_ratings_csv(spark, os.path.join(folder, "ratings.csv")).collect()
+    assert [(r["user_id"], r["movie_id"], float(r["rating"]), r["ts"]) for r in rows] == \
+        [(1, 10, 4.5, 964982703), (2, 11, 3.0, 964981247)]
+    with open(os.path.join(folder, "bad.csv"), "w") as f:
+        f.write("userId,movieId,rating,timestamp\n1,10,4.5,964982703\n2,x,3.0,964981247\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_ratings_csv(spark, os.path.join(folder, "bad.csv")).collect()
+    with open(os.path.join(folder, "links.csv"), "w") as f:
+        f.write("movieId,imdbId,tmdbId\n1,0114709,862\n2,0113497,\n")
+    links = read_inferred_csv(spark, os.path.join(folder, "links.csv"))
+    assert dict(links.dtypes)["movieId"] == "int" and links.count() == 2
+
+
+def test_extract_reader_takes_a_single_file(spark, sf001):
+    path = os.path.join(sf001, "ratings_raw.parquet")
+    single = read_parquet_parts(spark, path, 20)
+    assert single.count() == spark.read.parquet(path).count()
