@@ -29,6 +29,8 @@ def build_session(app_name: str = "ratingforge", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoints of iterative jobs are removed once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Lets the JVM linear algebra (ALS normal equations) use SIMD vector operations.
         "spark.driver.extraJavaOptions": "--add-modules=jdk.incubator.vector",
         "spark.executor.extraJavaOptions": "--add-modules=jdk.incubator.vector",
