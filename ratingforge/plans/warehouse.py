@@ -21,10 +21,10 @@ def build_dim_movies(spark: SparkSession, folder: str) -> DataFrame:
     return wh.build_dim_movies(RawTables(spark, folder).movies_raw)
 
 
+# created_at is the load time, so it is left out of the comparison.
 BUILD_DIM_MOVIES_SQL = with_ctes(CATALOGUE_CTE) + """
 SELECT row_number() OVER (ORDER BY line_no) AS movie_key, movie_id, title, genres,
-       CAST(NULL AS BIGINT) AS tmdb_id, CAST(NULL AS VARCHAR) AS imdb_id,
-       CAST(NULL AS TIMESTAMP) AS created_at
+       CAST(NULL AS BIGINT) AS tmdb_id, CAST(NULL AS VARCHAR) AS imdb_id
 FROM cat"""
 
 
@@ -34,8 +34,7 @@ def build_dim_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BUILD_DIM_USERS_SQL = """
-SELECT row_number() OVER (ORDER BY user_id) AS user_key, user_id,
-       CAST(NULL AS TIMESTAMP) AS created_at
+SELECT row_number() OVER (ORDER BY user_id) AS user_key, user_id
 FROM (SELECT DISTINCT user_id FROM ratings_raw WHERE user_id IS NOT NULL)"""
 
 
