@@ -230,3 +230,40 @@ def test_extract_reader_takes_a_single_file(spark, sf001):
     path = os.path.join(sf001, "ratings_raw.parquet")
     single = read_parquet_parts(spark, path, 20)
     assert single.count() == spark.read.parquet(path).count()
+
+
+def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, sf001):
+    t = RawTables(spark, sf001)
+    raw = os.path.join(_scratch(), "raw")
+    t.ratings_raw.write.parquet(os.path.join(raw, "ratings_raw.parquet"))
+    t.movies_raw.write.parquet(os.path.join(raw, "movies_raw.parquet"))
+    events = t.rating_events
+    early = events.where(F.col("received_at") < F.lit("2026-10-01").cast("timestamp_ntz"))
+    late = events.exceptAll(early)
+    topic = os.path.join(raw, "rating_events.parquet")
+    early.write.parquet(os.path.join(topic, "part=1"))
+    out = os.path.join(_scratch(), "resumed")
+    event_jobs.run_ingest(spark, raw, out)
+    late.write.parquet(os.path.join(topic, "part=2"))
+    resumed = sorted(map(tuple, event_jobs.run_ingest(spark, raw, out).collect()))
+    whole = sorted(map(tuple, event_jobs.run_ingest(spark, raw, os.path.join(_scratch(), "w")).collect()))
+    assert resumed == whole
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001):
+    from ratingforge.streaming import ingest
+    from ratingforge.streaming.events import decode_rating_events, validate_rating_events
+    t = RawTables(spark, sf001)
+    out = os.path.join(_scratch(), "replay")
+    batch = validate_rating_events(decode_rating_events(t.rating_events))
+    users = wh.build_dim_users(t.ratings_raw)
+    ids = wh.catalogue_ids(t.movies_raw)
+    ingest.process_batch(batch, 0, ids, users, out)
+    first = sorted(map(tuple, spark.read.parquet(os.path.join(out, "events"))
+                       .drop("ingested_at").collect()))
+    keys = sorted(map(tuple, spark.read.parquet(os.path.join(out, "new_users")).collect()))
+    ingest.process_batch(batch, 0, ids, users, out)
+    again = sorted(map(tuple, spark.read.parquet(os.path.join(out, "events"))
+                       .drop("ingested_at").collect()))
+    assert again == first
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(out, "new_users")).collect())) == keys
