@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingforge.functions.columns import SCALE_MAX, SCALE_MIN, genre_list, rating_date, year_month
+from ratingforge.functions.columns import (SCALE_MAX, SCALE_MIN, clean_title, genre_list,
+                                          rating_date, release_year, short_text, stars,
+                                          year_month)
 from ratingforge.operators.catalogue import genre_tokens
 from ratingforge.operators.common import exact_mean_2dp, scalar, top_k
 from ratingforge.operators.keys import with_dense_index
@@ -442,7 +444,6 @@ def movie_cards(cat: DataFrame, valid: DataFrame, links: DataFrame,
                 metadata: DataFrame) -> DataFrame:
     """Display fields per catalogue movie: release year, clean title, first three genres,
     whole stars of the mean rating and a shortened overview."""
-    from ratingforge.functions.columns import clean_title, release_year, short_text, stars
     means = valid.groupBy("movie_id").agg(F.avg("rating").alias("_mean"))
     over = (links.select("movie_id", "tmdb_id").where(F.col("tmdb_id").isNotNull())
             .join(metadata.select("tmdb_id", "overview"), "tmdb_id")

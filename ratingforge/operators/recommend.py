@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingforge.functions.columns import SCALE_MAX, SCALE_MIN, genre_list
+from ratingforge.functions.columns import SCALE_MAX, SCALE_MIN, clean_title, release_year
 from ratingforge.operators.common import broadcast_if_small
 from ratingforge.operators.model import FactorModel
 
@@ -363,7 +363,6 @@ def enrich_movies(cat: DataFrame, links: DataFrame, metadata: DataFrame,
     smallest tmdb_id winning. The poster is looked up by the movie's tmdb_id,
     then by its IMDb id. All matches are equi-joins on the supplied table.
     """
-    from ratingforge.functions.columns import clean_title, release_year
     movies = cat.select("movie_id", clean_title("title").alias("_ct"),
                         release_year("title").alias("_yr"))
     md = metadata.select(F.col("tmdb_id").alias("_tmdb"), F.col("title").alias("_ct"),
