@@ -287,11 +287,13 @@ def _als_blocks(df: DataFrame) -> int:
 
 
 def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float = 0.02,
-            seed: int = 42, blocks: int | None = None) -> FactorModel:
+            seed: int = 42, blocks: int | None = None, materialise: bool = True) -> FactorModel:
     """ALS factors on prepared residuals; returns the full model (biases and factors).
 
     ALS partitions users and items into blocks and exchanges factor blocks each
     iteration; it checkpoints its state into the session's checkpoint folder.
+    ``materialise`` checkpoints the model tables; a model that is scored once and
+    dropped (a grid point) skips it.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -305,10 +307,12 @@ def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float
                                    F.col("features").cast("array<double>").alias("factors"))
     itf = fitted.itemFactors.select(F.col("id").alias("_i"),
                                     F.col("features").cast("array<double>").alias("factors"))
-    model_users = cut_lineage(prepared.users.select("user_id", "bias")
-                              .join(prepared.user_index, "user_id").join(uf, "_u").drop("_u"))
-    model_items = cut_lineage(prepared.items.select("movie_id", "bias")
-                              .join(prepared.item_index, "movie_id").join(itf, "_i").drop("_i"))
+    model_users = (prepared.users.select("user_id", "bias")
+                   .join(prepared.user_index, "user_id").join(uf, "_u").drop("_u"))
+    model_items = (prepared.items.select("movie_id", "bias")
+                   .join(prepared.item_index, "movie_id").join(itf, "_i").drop("_i"))
+    if materialise:
+        model_users, model_items = cut_lineage(model_users), cut_lineage(model_items)
     return FactorModel(prepared.mu, model_users, model_items, rank)
 
 
