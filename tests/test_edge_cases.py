@@ -177,3 +177,38 @@ def test_title_search_keeps_wildcards_and_ignores_case(spark):
                                  (3, "Nights_x", "Drama")], "movie_id bigint, title string, genres string")
     assert [r["movie_id"] for r in search_titles(cat, "NIGHT").orderBy("pos").collect()] == [2, 1, 3]
     assert [r["movie_id"] for r in search_titles(cat, "ni_ht").orderBy("pos").collect()] == [2, 1, 3]
+
+
+def test_enrich_falls_back_to_imdb_poster_and_matches_year(spark):
+    # Catalogue, links and metadata rows made up for the test.
+    cat = spark.createDataFrame([(1, "Harbor, The (1995)", "Drama"), (2, "Quiet (2001)", "Drama"),
+                                 (3, "Nowhere", "Drama")], "movie_id bigint, title string, genres string")
+    links = spark.createDataFrame([(1, "0000001", 10), (2, "0000002", 20), (3, None, None)],
+                                  "movie_id bigint, imdb_id string, tmdb_id bigint")
+    meta = spark.createDataFrame([
+        (10, "tt9999999", "Harbor, The", "1995-03-01", "o1", 7.0, None),
+        (11, "tt0000001", "Harbor, The", "1996-01-01", "o2", 6.0, "/b.jpg"),
+        (12, "tt0000001", "Other", "1995-01-01", "o3", 5.0, "/c.jpg"),
+        (20, "tt0000002", "Quiet", "2002-05-05", "o4", 8.0, "/d.jpg")],
+        "tmdb_id bigint, imdb_id string, title string, release_date string, overview string, "
+        "vote_average double, poster_path string")
+    got = {r["movie_id"]: r for r in rec.enrich_movies(cat, links, meta, "P").collect()}
+    assert got[1]["tmdb_id"] == 10 and got[1]["overview"] == "o1"
+    assert got[1]["poster_url"] == "P/b.jpg"
+    assert got[2]["tmdb_id"] is None and got[2]["poster_url"] == "P/d.jpg"
+    assert got[3]["tmdb_id"] is None and got[3]["poster_url"] is None
+
+
+def test_browse_limits_and_precedence(spark):
+    import pytest
+
+    from ratingforge.operators.catalogue import browse
+    cat = spark.createDataFrame([(1, "Harbor Nights", "Comedy"), (2, "Drama Club", "Drama")],
+                                "movie_id bigint, title string, genres string")
+    assert [r["movie_id"] for r in browse(cat, 10, "harbor", "Drama").collect()] == [1]
+    assert [r["movie_id"] for r in browse(cat, 10, "", "drama").collect()] == [2]
+    assert [r["movie_id"] for r in browse(cat, 1).collect()] == [1]
+    with pytest.raises(ValueError):
+        browse(cat, 0)
+    with pytest.raises(ValueError):
+        browse(cat, 1001)
