@@ -40,3 +40,11 @@ def test_per_user_limit_is_a_partial_group_limit(spark, sf001):
 def test_popular_movies_is_a_top_k_not_a_full_sort(spark, sf001):
     text = plan(catalogue.popular_movies(spark, sf001))
     assert "TakeOrderedAndProject" in text or "GlobalLimit" in text
+
+
+def test_top_n_scores_in_batches_without_pair_tables(spark, sf001):
+    from ratingforge.plans import recommend
+    text = plan(recommend.recommend_unseen(spark, sf001))
+    assert "MapInPandas" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "WindowGroupLimit" in text
