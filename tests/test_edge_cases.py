@@ -212,3 +212,17 @@ def test_browse_limits_and_precedence(spark):
         browse(cat, 0)
     with pytest.raises(ValueError):
         browse(cat, 1001)
+
+
+def test_every_warehouse_rule_is_counted(spark):
+    raw = spark.createDataFrame([(1, 1, 4.0, 1), (1, 1, 4.0, 1), (1, 99, 3.0, 2), (2, 1, 5.5, 3),
+                                 (None, 1, 3.0, 4), (3, 2, float("nan"), 5), (4, 2, None, 6)], RAW)
+    movies = spark.createDataFrame([(1, "A (1995)", "Drama", 2), (1, "A again", "Drama", 3),
+                                    (2, "x" * 256, None, 4)], MOVIES)
+    got = {r["rule"]: (r["violations"], r["load_ok"]) for r in
+           wh.constraint_violations(raw, movies).collect()}
+    assert {k: v[0] for k, v in got.items()} == {
+        "rating_not_null": 1, "rating_range": 2, "user_not_null": 1, "movie_not_null": 0,
+        "movie_fk": 1, "rating_unique": 1, "movie_unique": 1, "title_not_null": 0,
+        "title_length": 1}
+    assert not any(v[1] for v in got.values())
