@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import gc
 import os
 import re
 from array import array
@@ -26,7 +27,7 @@ from ratingforge.llm.storage import read_table
 #: How the vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that one worker keeps, about a kilobyte each, and words, about 200 bytes each.
-KEPT_STATES, KEPT_WORDS, KEPT_LENGTH = 1 << 18, 1 << 20, 40
+KEPT_STATES, KEPT_WORDS, KEPT_LENGTH = 1 << 17, 1 << 19, 40
 
 
 class MergeTransducer:
@@ -45,7 +46,7 @@ class MergeTransducer:
         # Those begun first come first; the last one has no token in progress.
         start = ((None, (), b""),)
         self.numbers, self.guesses = {start: 0}, [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte
         self.endings: list[tuple[int, ...]] = [()]
 
     def merge(self, data: bytes) -> list[int]:
@@ -91,9 +92,8 @@ class MergeTransducer:
         number = self.numbers.setdefault(after, len(self.guesses))
         if number == len(self.guesses):
             self.guesses.append(after)
-            self.moves.append({})
             self.endings.append(after[-1][1])
-        self.moves[state][byte] = found = number, tuple(certain)
+        self.moves[state << 8 | byte] = found = number, tuple(certain)
         return found
 
     def encode(self, data: bytes) -> list[int]:
@@ -102,8 +102,9 @@ class MergeTransducer:
             self._restart()
         state, ids, moves = 0, [], self.moves
         for byte in data:
-            state, certain = moves[state].get(byte) or self._move(state, byte)
-            ids += certain
+            state, certain = moves.get(state << 8 | byte) or self._move(state, byte)
+            if certain:
+                ids += certain
         ids += self.endings[state]
         return ids
 
@@ -215,11 +216,27 @@ def decode_column(ids: str, path: str) -> Column:
     return decode(ids)
 
 
+def round_trip_column(text: str, path: str) -> Column:
+    """Token ids of whole texts and the text decoded from them, as a struct of ids and decoded.
+
+    One Python worker does both, so that only one of them has to hold the states.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        ids = [text_ids(path).encode(t) for t in texts]
+        decoded = [decoder(path).decode(i.tolist()) for i in ids]
+        gc.freeze()  # the states stay; looking for garbage among them takes longer each time
+        return pd.DataFrame({"ids": ids, "decoded": decoded})
+
+    return round_trip(text)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", encode_column("text", path).alias("ids")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_column("ids", path), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", round_trip_column("text", path).alias("made")).select(
+        "doc_id", F.size("made.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("made.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("made.decoded", 256).alias("decoded_sha256"))
