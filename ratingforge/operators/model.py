@@ -281,9 +281,13 @@ def als_input(train: DataFrame, mu: float, users: DataFrame, items: DataFrame) -
     return AlsInput(mu, users, items, cut_lineage(data), uidx, iidx)
 
 
-def _als_blocks(df: DataFrame) -> int:
-    """User and item block count: one per shuffle partition, at most 64."""
-    return max(1, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 64))
+#: Ratings per block. Blocks exchange factors pairwise, so small fits are fastest in one.
+ALS_BLOCK_ROWS = 50_000
+
+
+def als_blocks(df: DataFrame) -> int:
+    """User and item block count, by the number of ratings."""
+    return max(1, -(-df.count() // ALS_BLOCK_ROWS))
 
 
 def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float = 0.02,
@@ -297,7 +301,7 @@ def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float
     """
     from pyspark.ml.recommendation import ALS
 
-    n_blocks = blocks or _als_blocks(prepared.data)
+    n_blocks = blocks or als_blocks(prepared.data)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg * REG_SCALE, userCol="_u", itemCol="_i",
               ratingCol="resid", seed=seed, nonnegative=False, implicitPrefs=False,
               coldStartStrategy="nan", checkpointInterval=10,

@@ -263,13 +263,12 @@ def multi_genre_candidates(model: FactorModel, profiles: DataFrame, genre_proxy:
     pairs = wanted.select("user_id", "genre").distinct()
     pairs = known_users(model, pairs)
     genres = pairs.select("genre").distinct()
-    if genres.limit(MAX_GENRES + 1).count() > MAX_GENRES:
-        raise ValueError(f"more than {MAX_GENRES} distinct form genres")
     # Candidates per genre: the smallest catalogue ids whose genres contain it. The
-    # substring test is a theta join against the (bounded) list of form genres.
+    # substring test compares distinct form genres with distinct genre strings only.
     gw = Window.partitionBy("genre").orderBy("movie_id")
-    cands = (F.broadcast(genres).join(cat.select("movie_id", "genres"),
-                                      F.lower(cat["genres"]).contains(F.lower(genres["genre"])))
+    strings = cat.select("genres").distinct()
+    matches = genres.join(strings, F.lower(strings["genres"]).contains(F.lower(genres["genre"])))
+    cands = (matches.join(cat.select("movie_id", "genres"), "genres")
              .select("genre", "movie_id")
              .withColumn("_r", F.row_number().over(gw)).where(F.col("_r") <= candidate_limit)
              .drop("_r"))

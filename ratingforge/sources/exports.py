@@ -3,10 +3,13 @@ resumable conversion of such chunks back to Parquet."""
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import uuid
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,8 @@ def export_parquet(fact: DataFrame, out_dir: str, rows_per_file: int = 100_000,
     """
     spark = fact.sparkSession
     n_rows = fact.count()
-    n_parts = max(1, math.ceil(n_rows / rows_per_file))
+    # Task numbers in file names have five digits; beyond that, each task writes more files.
+    n_parts = min(99_999, max(1, math.ceil(n_rows / rows_per_file)))
     (fact.repartitionByRange(n_parts, order).sortWithinPartitions(order)
      .write.mode("errorifexists").option("compression", "snappy")
      .option("maxRecordsPerFile", rows_per_file).parquet(out_dir))
@@ -43,6 +47,7 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("movie_key", T.IntegerType()),
     T.StructField("rating", T.FloatType()),
 ])
+#: Digits of a chunk's number in its name, or more if the last number is longer.
 CHUNK_DIGITS = 6
 
 
@@ -58,8 +63,9 @@ def export_csv_chunks(fact: DataFrame, out_dir: str, rows_per_chunk: int = 60_00
                                   ["rating_id"], "_pos", start=0)
     chunked = positioned.withColumn("chunk", F.floor(F.col("_pos") / rows_per_chunk).cast("int"))
     chunked = chunked.persist()
+    digits = max(CHUNK_DIGITS, len(str(chunked.agg(F.max("chunk")).first()[0] or 0)))
     narrow = chunked.select(
-        F.lpad(F.col("chunk").cast("string"), CHUNK_DIGITS, "0").alias("chunk_name"),
+        F.lpad(F.col("chunk").cast("string"), digits, "0").alias("chunk_name"),
         F.col("rating_id").cast("int").alias("rating_id"),
         F.col("user_key").cast("int").alias("user_key"),
         F.col("movie_key").cast("int").alias("movie_key"),
@@ -93,7 +99,8 @@ def _flatten_chunks(spark: SparkSession, out_dir: str) -> None:
         src = status.getPath()
         folder = src.getParent()
         number = folder.getName().split("=", 1)[1]
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(root, f"{CHUNK_PREFIX}{number}.csv.gz"))
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(root, f"{CHUNK_PREFIX}{number}.csv.gz")):
+            raise OSError(f"could not move {src} to {out_dir}")
         fs.delete(folder, True)
 
 
@@ -117,13 +124,26 @@ def converted_stems(spark: SparkSession, dst: str) -> DataFrame:
         .where(F.col("stem") != "").distinct()
 
 
+@F.pandas_udf(T.BooleanType())
+def is_whole(path: pd.Series, content: pd.Series) -> pd.Series:
+    """Whether a file can be read to its end; a gzip file that was cut off or damaged cannot."""
+
+    def check(name: str, data: bytes) -> bool:
+        try:
+            return not name.endswith(".gz") or gzip.decompress(data) is not None
+        except (EOFError, OSError, zlib.error):
+            return False
+
+    return pd.Series([check(*x) for x in zip(path, content)], dtype=bool)
+
+
 def convert_csv_chunks(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Convert CSV chunks under ``src`` to Parquet under ``dst`` (``stem=<name>``), skipping
     chunks whose output exists. Returns (stem, status, n_rows) per source file with
     status 'done' (output existed), 'converted' or 'failed' (empty or unreadable).
 
-    Pending chunks are read in one job with corrupt files skipped; a chunk that
-    yields no rows or a malformed row fails and writes nothing. Converted stems are
+    Pending chunks that can be read to their end are read in one job; one that cannot,
+    yields no rows or has a malformed row fails and writes nothing. Converted stems are
     written with dynamic partition overwrite, so a rerun after a stop rewrites only
     its own chunks and never touches finished ones.
     """
@@ -133,12 +153,15 @@ def convert_csv_chunks(spark: SparkSession, src: str, dst: str) -> DataFrame:
     status = materialise(sources.join(done, "stem", "left"), os.path.join(run_dir, "before"))
     pending = [r["path"] for r in status.where(F.col("_done").isNull() & (F.col("length") > 0))
                .select("path").collect()]
+    if pending:
+        files = spark.read.format("binaryFile").load(pending)
+        pending = [r["path"] for r in files.where(is_whole("path", "content")).select("path").collect()]
     counts = spark.createDataFrame([], "stem string, n_ok bigint, n_bad bigint")
     if pending:
         schema = T.StructType(CHUNK_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
         rows = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
                 .option("columnNameOfCorruptRecord", "_corrupt")
-                .option("ignoreCorruptFiles", "true").csv(pending)
+                .csv(pending)
                 .withColumn("stem", stem_of("_metadata.file_path")))
         rows = rows.persist()
         counts = materialise(

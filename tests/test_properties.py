@@ -10,6 +10,8 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from ratingforge.operators import tuning
+from ratingforge.plans import retrain
 from ratingforge.operators import model as mdl
 from ratingforge.operators import prepare as prep
 from ratingforge.operators import recommend as rec
@@ -267,3 +269,33 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
                        .drop("ingested_at").collect()))
     assert again == first
     assert sorted(map(tuple, spark.read.parquet(os.path.join(out, "new_users")).collect())) == keys
+
+
+def test_damaged_chunk_fails_without_output(spark, tmp_path):
+    src, dst = tmp_path / "chunks", tmp_path / "converted"
+    src.mkdir()
+    lines = "rating_id,user_key,movie_key,rating\n" + "".join(f"{i},{i % 97},{i % 89},3.5\n" for i in range(20000))
+    whole = gzip.compress(lines.encode())
+    (src / "ratings_chunk_0000000.csv.gz").write_bytes(whole)
+    (src / "ratings_chunk_0000001.csv.gz").write_bytes(whole[:len(whole) // 2])  # cut off for the test
+    for expected in ("converted", "done"):
+        found = {r.stem: (r.status, r.n_rows) for r in exports.convert_csv_chunks(spark, str(src), str(dst)).collect()}
+        assert found["ratings_chunk_0000000"][0] == expected
+        assert found["ratings_chunk_0000001"] == ("failed", 0)
+    assert spark.read.parquet(str(dst / "stem=*")).count() == 20000
+
+
+def test_leaderboard_and_slices_of_given_fold_results(spark):
+    rows = [(f, e, lr, reg, fold, f / 100 + e / 1000 + lr + reg + fold / 10, 0.5)
+            for f, e, lr, reg in tuning.combinations() for fold in range(3)]
+    folds = spark.createDataFrame(rows, "n_factors int, n_epochs int, lr_all double, reg_all double, fold int, "
+                                        "rmse double, mae double")
+    best = retrain.grid_leaderboard(spark, "", folds).orderBy("pos").collect()
+    assert len(best) == 10 and tuple(best[0])[1:5] == (20, 10, 0.005, 0.02)
+    assert abs(best[0].mean_rmse - 0.335) < 1e-9 and abs(best[0].std_rmse - (0.02 / 3) ** 0.5) < 1e-9
+    slices = retrain.grid_parameter_slices(spark, "", folds).collect()
+    assert len(slices) == 10 and {r.n_combinations for r in slices} == {12, 18}
+    means = {}
+    for r in slices:
+        means.setdefault(r.parameter, []).append(r.mean_rmse)
+    assert all(abs(sum(m) / len(m) - sum(r[5] for r in rows) / len(rows)) < 1e-9 for m in means.values())
