@@ -37,63 +37,103 @@ class MergeTransducer:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.prefixes = {token[:n] for token in self.ranks for n in range(1, len(token) + 1)}
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self._grow_tree()
+        self.fits: dict[int, bool] = {}  # by both token ids
+        self.split: dict[bytes, tuple[bytes, bytes]] = {}
         self._restart()
 
+    def _grow_tree(self) -> None:
+        """Number the beginnings of all tokens: 0 is none, ``nodes`` leads from one by a byte to the next."""
+        self.nodes: dict[int, int] = {}
+        self.whole: list[int | None] = [None]  # the token that a beginning is itself
+        self.goes_on = [True]
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in token:
+                self.goes_on[node] = True
+                node = self.nodes.setdefault(node << 8 | byte, len(self.whole))
+                if node == len(self.whole):
+                    self.whole.append(None)
+                    self.goes_on.append(False)
+            self.whole[node] = rank
+
     def _restart(self) -> None:
-        # A guess: the last whole token, the ids not yet put out, the bytes of the token in progress.
+        # A guess: the last whole token, the ids not yet put out, the beginning of the token in progress.
         # Those begun first come first; the last one has no token in progress.
-        start = ((None, (), b""),)
+        start = ((None, (), 0),)
         self.numbers, self.guesses = {start: 0}, [start]
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte
         self.endings: list[tuple[int, ...]] = [()]
 
-    def merge(self, data: bytes) -> list[int]:
-        """The tokens of a few bytes by the merges themselves, lowest rank first."""
-        parts, none = [data[i:i + 1] for i in range(len(data))], len(self.ranks)
-        rank = self.ranks.get
-        joined = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-        while joined and (lowest := min(joined)) < none:
-            at = joined.index(lowest)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del joined[at]
-            if at:
-                joined[at - 1] = rank(parts[at - 1] + parts[at], none)
-            if at < len(joined):
-                joined[at] = rank(parts[at] + parts[at + 1], none)
-        return [self.ranks[p] for p in parts]
+    def halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two parts whose merge makes a token of several bytes."""
+        if token not in self.split:
+            parts, own = [token[i:i + 1] for i in range(len(token))], self.ranks[token]
+            while len(parts) > 2:
+                joined = [self.ranks.get(a + b, own) for a, b in zip(parts, parts[1:])]
+                at = joined.index(min(joined))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self.split[token] = parts[0], parts[1]
+        return self.split[token]
 
     def may_follow(self, last: int | None, token: int) -> bool:
-        pair = last, token
-        if pair not in self.fits:
-            if len(self.fits) > 16 * KEPT_STATES:
+        """Whether the merges leave two tokens apart that stand side by side.
+
+        Merges are made in order of rank, and of equal ones the left one first. So this
+        goes back through the parts that met at the border, latest first, and looks for
+        two that would have merged before either went into its own token.
+        """
+        if last is None:
+            return True
+        pair = last << 32 | token
+        found = self.fits.get(pair)
+        if found is None:
+            if len(self.fits) > 4 * KEPT_STATES:
                 self.fits.clear()
-            before = b"" if last is None else self.tokens[last]
-            self.fits[pair] = self.merge(before + self.tokens[token]) == [x for x in pair if x is not None]
-        return self.fits[pair]
+            found = self.fits[pair] = self._stay_apart(self.tokens[last], self.tokens[token])
+        return found
+
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        rank = self.ranks.get
+        left_until = right_until = never = len(self.ranks)
+        while True:
+            across = rank(left + right, never)
+            if across < left_until and across <= right_until:
+                return False
+            left_made = self.ranks[left] if len(left) > 1 else -1
+            right_made = self.ranks[right] if len(right) > 1 else -1
+            if left_made > right_made:
+                left, left_until = self.halves(left)[1], left_made
+            elif right_made >= 0:
+                right, right_until = self.halves(right)[0], right_made
+            else:
+                return True
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Work out where a byte leads from a state, and the ids that are then certain."""
-        guesses, whole, one = [], None, bytes([byte])
-        for last, waiting, begun in self.guesses[state]:
-            begun += one
-            if begun in self.prefixes:
-                guesses.append((last, waiting, begun))
+        guesses, whole = [], None
+        for last, waiting, node in self.guesses[state]:
+            node = self.nodes.get(node << 8 | byte)
+            if node is None:
+                continue
+            if self.goes_on[node]:
+                guesses.append((last, waiting, node))
             if whole is None:  # the bytes so far have one right sequence of tokens only
-                token = self.ranks.get(begun)
+                token = self.whole[node]
                 if token is not None and self.may_follow(last, token):
-                    whole = token, (*waiting, token), b""
+                    whole = token, (*waiting, token), 0
         guesses.append(whole)
-        certain = guesses[0][1] and os.path.commonprefix([waiting for _, waiting, _ in guesses])
-        if certain:
-            guesses = [(last, waiting[len(certain):], begun) for last, waiting, begun in guesses]
+        first, certain = guesses[0][1], ()
+        if first and first[0] == whole[1][0]:
+            certain = os.path.commonprefix([waiting for _, waiting, _ in guesses])
+            if certain:
+                guesses = [(last, waiting[len(certain):], node) for last, waiting, node in guesses]
         after = tuple(guesses)
         number = self.numbers.setdefault(after, len(self.guesses))
         if number == len(self.guesses):
             self.guesses.append(after)
             self.endings.append(after[-1][1])
-        self.moves[state << 8 | byte] = found = number, tuple(certain)
+        self.moves[state << 8 | byte] = found = number, certain
         return found
 
     def encode(self, data: bytes) -> list[int]:
