@@ -1,0 +1,154 @@
+"""Cross-validated errors of many factor models, fitted side by side.
+
+The fits of a grid search differ in a few numbers but walk over the same ratings. So all
+of them take each ALS half-step together: the ratings lie in blocks of users (or movies),
+a task solves its block's vectors for every rank and penalty, and sends each vector to the
+blocks of the other side that have a rating with it. A fit of 30 passes also gives the
+errors after 10 and 20. Held-out ratings travel along without weight and are scored where
+the vectors of both sides meet.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratingforge.functions.columns import SCALE_MAX, SCALE_MIN
+from ratingforge.session import cut_lineage
+
+KEYS = ["fold", "lr_all", "block"]
+#: Vectors on their way to a block, or (block -1) the summed errors of one fit on held-out ratings.
+SENT = ("fold int, lr_all double, block int, n_factors int, reg_all double, ids binary, vectors binary, "
+        "n_epochs int, squared double, absolute double, n bigint")
+
+
+def start_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """Random directions of length 1 that depend on id and seed only."""
+    drawn = np.array([np.random.default_rng([seed, abs(int(i)), int(i < 0)]).normal(size=rank) for i in ids])
+    return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+
+
+def ridge(seen: np.ndarray, wanted: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights x with the least |seen x - wanted|^2 + penalty |x|^2, by the smaller of two equal systems."""
+    rows, rank = seen.shape
+    if rows < rank:
+        square = seen @ seen.T
+        square.flat[::rows + 1] += penalty
+        return seen.T @ np.linalg.solve(square, wanted)
+    square = seen.T @ seen
+    square.flat[::rank + 1] += penalty
+    return np.linalg.solve(square, seen.T @ wanted)
+
+
+def half_step(own: str, other: str, fits: list[tuple[int, float]], blocks: int, penalty_scale: float,
+              seed: int | None = None, report: int | None = None) -> Callable:
+    """The function that solves a block of ``own`` vectors for given ``other`` vectors.
+
+    With ``seed`` the other side starts at random; with ``report`` the errors on the
+    held-out ratings are returned as those of that pass.
+    """
+
+    def solve(key: tuple, ratings: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        ratings = ratings.sort_values(own, kind="stable")
+        known = ~ratings["held_out"].to_numpy()
+        own_ids, own_at = np.unique(ratings[own].to_numpy(), return_inverse=True)
+        other_ids, other_at = np.unique(ratings[other].to_numpy(), return_inverse=True)
+        base, stars = ratings["base"].to_numpy(), ratings["rating"].to_numpy()
+        left = (stars - base)[known]
+        borders = np.searchsorted(own_at[known], np.arange(len(own_ids) + 1))
+        needed = np.zeros((len(own_ids), blocks), bool)
+        needed[own_at, ratings[other].to_numpy() % blocks] = True
+        rows = []
+        for rank, reg in fits:
+            if seed is None:
+                vectors = np.zeros((len(other_ids), rank))
+                mine = sent[(sent["n_factors"] == rank) & (sent["reg_all"] == reg)]
+                for ids, values in zip(mine["ids"], mine["vectors"]):
+                    at = np.searchsorted(other_ids, np.frombuffer(ids, np.int64))
+                    vectors[at] = np.frombuffer(values, np.float32).reshape(-1, rank)
+            else:
+                vectors = start_vectors(other_ids, rank, seed)
+            seen, solved = vectors[other_at[known]], np.zeros((len(own_ids), rank))
+            for i, (start, end) in enumerate(zip(borders, borders[1:])):
+                if end > start:
+                    solved[i] = ridge(seen[start:end], left[start:end], penalty_scale * reg * (end - start))
+            for block in range(blocks):
+                to = needed[:, block]
+                if to.any():
+                    rows.append((key[0], key[1], block, rank, reg, own_ids[to].tobytes(),
+                                 solved[to].astype(np.float32).tobytes(), None, None, None, None))
+            if report is not None and not known.all():
+                score = base[~known] + (solved[own_at[~known]] * vectors[other_at[~known]]).sum(axis=1)
+                error = np.clip(score, SCALE_MIN, SCALE_MAX) - stars[~known]
+                rows.append((key[0], key[1], -1, rank, reg, None, None, report, float(error @ error),
+                             float(np.abs(error).sum()), len(error)))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in SENT.split(", ")])
+
+    return solve
+
+
+def with_bias_estimates(folds: DataFrame, dampings: dict[float, tuple[float, float]]) -> DataFrame:
+    """Every rating once per held-out fold and learning rate, with the bias model's estimate.
+
+    ``dampings`` gives the movie and the user damping of each learning rate. Columns: fold
+    (the one held out), lr_all, user_id, movie_id, rating, held_out, base.
+    """
+    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
+    parts = F.array(*[F.struct(F.lit(f).cast("int").alias("fold"), F.lit(lr).alias("lr_all"),
+                               F.lit(float(movie)).alias("movie_damping"), F.lit(float(user)).alias("user_damping"))
+                      for f in fold_ids for lr, (movie, user) in dampings.items()])
+    rows = cut_lineage(folds.withColumn("part", F.explode(parts)).select(
+        "part.*", "user_id", "movie_id", "rating", (F.col("fold") == F.col("part.fold")).alias("held_out")))
+    part = ["fold", "lr_all"]
+    train = rows.where(~F.col("held_out"))
+    means = cut_lineage(train.groupBy(part).agg(F.avg("rating").alias("mean")))  # a row per fold and rate
+    train = train.join(F.broadcast(means), part)
+    movies = cut_lineage(train.groupBy(*part, "movie_id").agg(
+        (F.sum(F.col("rating") - F.col("mean")) / (F.count("*") + F.first("movie_damping"))).alias("movie_bias")))
+    users = train.join(movies, [*part, "movie_id"]).groupBy(*part, "user_id").agg(
+        (F.sum(F.col("rating") - F.col("mean") - F.col("movie_bias")) / (F.count("*") + F.first("user_damping")))
+        .alias("user_bias"))
+    return (rows.join(F.broadcast(means), part).join(movies, [*part, "movie_id"], "left")
+            .join(users, [*part, "user_id"], "left")
+            .select(*part, "user_id", "movie_id", "rating", "held_out",
+                    (F.col("mean") + F.coalesce("user_bias", F.lit(0.0)) + F.coalesce("movie_bias", F.lit(0.0)))
+                    .alias("base")))
+
+
+def fold_errors(rows: DataFrame, fits: list[tuple[int, float]], epochs: list[int], blocks: int,
+                penalty_scale: float, seed: int = 42) -> DataFrame:
+    """RMSE and MAE on the held-out ratings, per fold, learning rate, fit and number of passes.
+
+    ``rows`` as from ``with_bias_estimates``, ``fits`` are pairs of rank and penalty.
+    """
+    spark = rows.sparkSession
+    tasks = 4 * blocks * rows.select("fold", "lr_all").distinct().count()  # few blocks share one task
+    rows = cut_lineage(rows)
+
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.repartition(tasks, *KEYS)
+
+    sides = {own: cut_lineage(dealt(rows.withColumn("block", F.pmod(own, F.lit(blocks)).cast("int"))))
+             for own in ("user_id", "movie_id")}
+    sent, errors = spark.createDataFrame([], SENT), []
+    for epoch in range(1, max(epochs) + 1):
+        report = epoch if epoch in epochs else None
+        for own, other in (("user_id", "movie_id"), ("movie_id", "user_id")):
+            first = epoch == 1 and own == "user_id"
+            step = half_step(own, other, fits, blocks, penalty_scale, seed if first else None,
+                             report if own == "movie_id" else None)
+            sent = sides[own].groupBy(*KEYS).cogroup(dealt(sent).groupBy(*KEYS)).applyInPandas(step, SENT)
+        if report or epoch % 5 == 0:
+            sent = cut_lineage(sent)
+        if report:
+            errors.append(sent.where("block = -1"))
+            sent = sent.where("block >= 0")
+    found = errors[0]
+    for more in errors[1:]:
+        found = found.unionByName(more)
+    return found.groupBy("n_factors", "n_epochs", "lr_all", "reg_all", "fold").agg(
+        F.sqrt(F.sum("squared") / F.sum("n")).alias("rmse"), (F.sum("absolute") / F.sum("n")).alias("mae"))

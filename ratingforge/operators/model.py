@@ -258,7 +258,7 @@ def als_input(train: DataFrame, mu: float, users: DataFrame, items: DataFrame) -
     ALS needs integer ids. When the natural ids already fit in 32 bits (checked
     with one aggregate) they are used as they are; otherwise they are re-keyed
     densely (ordered by id) and mapped back after fitting. The residuals are
-    checkpointed so several fits (a grid of settings) reuse them.
+    checkpointed so several fits reuse them.
     """
 
     resid = residual_ratings(train, mu, users, items)
@@ -291,13 +291,11 @@ def als_blocks(df: DataFrame) -> int:
 
 
 def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float = 0.02,
-            seed: int = 42, blocks: int | None = None, materialise: bool = True) -> FactorModel:
+            seed: int = 42, blocks: int | None = None) -> FactorModel:
     """ALS factors on prepared residuals; returns the full model (biases and factors).
 
     ALS partitions users and items into blocks and exchanges factor blocks each
     iteration; it checkpoints its state into the session's checkpoint folder.
-    ``materialise`` checkpoints the model tables; a model that is scored once and
-    dropped (a grid point) skips it.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -315,9 +313,7 @@ def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float
                    .join(prepared.user_index, "user_id").join(uf, "_u").drop("_u"))
     model_items = (prepared.items.select("movie_id", "bias")
                    .join(prepared.item_index, "movie_id").join(itf, "_i").drop("_i"))
-    if materialise:
-        model_users, model_items = cut_lineage(model_users), cut_lineage(model_items)
-    return FactorModel(prepared.mu, model_users, model_items, rank)
+    return FactorModel(prepared.mu, cut_lineage(model_users), cut_lineage(model_items), rank)
 
 
 def fit_factors(train: DataFrame, mu: float, users: DataFrame, items: DataFrame,
