@@ -35,7 +35,7 @@ def clean_title(title: str | Column) -> Column:
     """Text before the last ``(`` with outer white space trimmed; unchanged without ``(``."""
     t = _col(title)
     before_last = F.regexp_extract(t, r"(?s)^(.*)\(", 1)
-    trimmed = F.regexp_replace(before_last, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(before_last, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
     return F.when(t.contains("("), trimmed).otherwise(t)
 
 
@@ -58,6 +58,11 @@ def stars(score: str | Column) -> Column:
     return F.floor(_col(score)).cast("int")
 
 
+def event_time(ts: str | Column) -> Column:
+    """Timestamp of epoch seconds."""
+    return F.timestamp_seconds(_col(ts))
+
+
 def epoch_day_floor(ts: str | Column) -> Column:
     """Calendar day (UTC) of epoch seconds, flooring so that -1 is 1969-12-31."""
     return F.date_from_unix_date(F.floor(_col(ts) / F.lit(86400.0)).cast("int"))

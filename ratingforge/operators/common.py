@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def exact_mean_2dp(rating: str = "rating") -> Column:
     """Mean of a rating column rounded half-up to 2 decimals, computed exactly.
 
-    The sum is taken in decimal(2,1) units, so the rounding sees the exact mean
-    (an ``avg`` of decimals would round to 5 places first).
+    The sum is taken in decimals that hold every digit of a rating on the scale, so the
+    rounding sees the exact mean.
     """
-    total = F.sum(F.col(rating).cast("decimal(2,1)"))
+    total = F.sum(F.col(rating).cast("decimal(17,16)"))
     n = F.count(F.col(rating))
     return F.round(total / n, 2).cast("double")
 

@@ -58,8 +58,9 @@ def movie_rating_summary(valid: DataFrame) -> DataFrame:
 def warehouse_summary(spark: SparkSession, n_movies: int, n_users: int,
                       valid: DataFrame) -> DataFrame:
     """Load totals: table counts and the mean (2 dp), minimum and maximum fact rating."""
-    row = valid.agg(F.count(F.lit(1)), exact_mean_2dp("rating"),
-                    F.min("rating"), F.max("rating")).first()
+    stored = valid.withColumn("rating", F.col("rating").cast("decimal(2,1)"))  # as in the fact table
+    row = stored.agg(F.count(F.lit(1)), exact_mean_2dp("rating"),
+                     F.min("rating").cast("double"), F.max("rating").cast("double")).first()
     schema = ("n_movies bigint, n_users bigint, n_ratings bigint, avg_rating double, "
               "min_rating double, max_rating double")
     return spark.createDataFrame([(n_movies, n_users, row[0], row[1], row[2], row[3])], schema)

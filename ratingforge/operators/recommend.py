@@ -91,11 +91,7 @@ def _kernel(mu: float, rank: int, n: int, bc):
                         if f is not None:
                             p[r, :] = f
                     s = (mu + bu)[:, None] + bi[None, :]
-                    d = p[:, 0:1] * q[None, :, 0]
-                    for k in range(1, rank):
-                        d = d + p[:, k:k + 1] * q[None, :, k]
-                    s = s + d
-                    s = np.minimum(np.maximum(s, SCALE_MIN), SCALE_MAX)
+                    s = np.clip(s + p @ q.T, SCALE_MIN, SCALE_MAX)
                     if "exclude" in blk:
                         for r, ex in enumerate(blk["exclude"]):
                             if ex is not None and len(ex):
@@ -104,12 +100,20 @@ def _kernel(mu: float, rank: int, n: int, bc):
                     m = min(n, c)
                     kth = np.partition(s, c - m, axis=1)[:, c - m]
                     keep = (s >= (kth - ROUNDING_MARGIN)[:, None]) & np.isfinite(s)
+                    # Of equal best scores only the n smallest movie ids can be needed.
+                    best = s == SCALE_MAX
+                    keep &= ~best | (np.cumsum(best, axis=1) <= n)
                     rows, cols = np.nonzero(keep)
+                    # The few left are summed in the order of ``dot``, as rounding depends on it.
+                    d = p[rows, 0] * q[cols, 0]
+                    for k in range(1, rank):
+                        d += p[rows, k] * q[cols, k]
+                    exact = np.clip((mu + bu)[rows] + bi[cols] + d, SCALE_MIN, SCALE_MAX)
                     uid = blk["user_id"].to_numpy(dtype=np.int64)
                     out_u.append(uid[rows])
                     out_g.append(np.full(len(rows), key, dtype=object))
                     out_m.append(ids[cols])
-                    out_s.append(s[rows, cols])
+                    out_s.append(exact)
             if out_u:
                 import pandas as pd
                 yield pd.DataFrame({"user_id": np.concatenate(out_u),
@@ -296,8 +300,16 @@ def era_pattern(era: str) -> str:
     return "|".join(str(y) for y in range(first, last + 1))
 
 
-def era_flags(cat: DataFrame) -> DataFrame:
-    """Per movie, whether its title contains any year string of each era (plain substring)."""
+def era_flags(cat: DataFrame, by_release_year: bool = False) -> DataFrame:
+    """Per movie, whether its title contains any year string of each era (plain substring).
+
+    ``by_release_year`` tests the year in brackets instead, so that a number which is
+    part of the name does not count; a title without one is in no era.
+    """
+    if by_release_year:
+        year = release_year("title")
+        return cat.select("movie_id", *[F.coalesce(year.between(*years), F.lit(False)).alias(e)
+                                        for e, years in ERA_YEARS.items()])
     return cat.select("movie_id", *[F.col("title").rlike(era_pattern(e)).alias(e)
                                     for e in ERA_YEARS])
 
@@ -338,12 +350,12 @@ def mood_rerank(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def recommend_for_profiles(model: FactorModel, profiles: DataFrame, genre_proxy: DataFrame,
-                           cat: DataFrame, n: int = 12) -> DataFrame:
-    """Cold-start recommendations: proxy user, per-genre candidates, era filter, mood
-    boost, first ``n``. Profiles with neither a genre nor a rated movie get nothing."""
+                           cat: DataFrame, n: int = 12, by_release_year: bool = False) -> DataFrame:
+    """Cold-start recommendations: proxy user, per-genre candidates, era filter (see
+    ``era_flags``), mood boost, first ``n``. Profiles with neither a genre nor a rated movie get nothing."""
     active = profiles.where((F.size("genres") > 0) | (F.size("rated") > 0))
     cands = multi_genre_candidates(model, active, genre_proxy, cat)
-    flags = era_flags(cat)
+    flags = era_flags(cat, by_release_year)
     with_era = cands.join(flags, "movie_id").join(active.select("profile_id", "era"), "profile_id")
     keep = F.lit(True)
     for e in ERA_YEARS:

@@ -39,16 +39,16 @@ def catalogue_ids(movies_raw: DataFrame) -> DataFrame:
     return movies_raw.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
 
 
-# "Latest, then larger rating" as one 64-bit key: ts * 2^21 + floor(rating * 2^18).
-# Ratings on the scale (at most 5.0) use fewer than 21 bits, epoch seconds fit in 42
-# bits, so the key orders rows by ts and then by rating, to 1/262144 of a star.
-_RATING_BITS = 21
-_RATING_SCALE = 1 << 18
+# Doubles from 0.5 to 5.0 are whole multiples of 2^-53, so times 2^53 they are whole
+# numbers of at most 17 digits.
+_RATING_UNITS = float(1 << 53)
+_RATING_DIGITS = 17
 
 
 def last_rating_key(ts: str = "ts", rating: str = "rating") -> Column:
-    return (F.col(ts) * F.lit(1 << _RATING_BITS)
-            + F.floor(F.col(rating) * F.lit(_RATING_SCALE)))
+    """"Latest, then larger rating" as one whole number, exact for any ts and rating on the scale."""
+    return (F.col(ts).cast("decimal(19,0)") * F.lit(10 ** _RATING_DIGITS).cast("decimal(18,0)")
+            + (F.col(rating) * F.lit(_RATING_UNITS)).cast("long").cast("decimal(19,0)"))
 
 
 def keep_last_rating(df: DataFrame, keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:

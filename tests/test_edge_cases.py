@@ -7,12 +7,13 @@ import math
 
 from pyspark.sql import functions as F
 
-from ratingforge.functions.columns import clean_title, rating_date, release_year, year_month
+from ratingforge.functions.columns import clean_title, event_time, rating_date, release_year, year_month
 from ratingforge.operators import model as mdl
 from ratingforge.operators import prepare as prep
 from ratingforge.operators import profiling as prof
 from ratingforge.operators import recommend as rec
 from ratingforge.operators import warehouse as wh
+from ratingforge.operators.common import exact_mean_2dp
 from ratingforge.streaming.events import decode_rating_events, validate_rating_events
 
 RAW = "user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -226,3 +227,34 @@ def test_every_warehouse_rule_is_counted(spark):
         "movie_fk": 1, "rating_unique": 1, "movie_unique": 1, "title_not_null": 0,
         "title_length": 1}
     assert not any(v[1] for v in got.values())
+
+
+def test_close_ratings_of_the_same_time_are_told_apart(spark):
+    rows = [(1, 1, 3.7, 9), (1, 1, 3.7 + 2 ** -50, 9), (1, 1, 5.0, 8), (2, 1, 4.0, 2 ** 61), (2, 1, 0.5, 2 ** 61 + 1)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    assert {r.user_id: r.rating for r in wh.keep_last_rating(df).collect()} == {1: 3.7 + 2 ** -50, 2: 0.5}
+
+
+def test_mean_of_ratings_with_two_decimals_is_exact(spark):
+    df = spark.createDataFrame([(4.75,), (4.75,), (4.76,), (4.76,)], "rating double")
+    assert df.agg(exact_mean_2dp()).first()[0] == 4.76  # 4.755, rounded half up
+
+
+def test_eras_by_release_year(spark):
+    cat = spark.createDataFrame([(1, "1984 Again (2012)"), (2, "Class of 1999"), (3, None)],
+                                "movie_id long, title string")
+    flags = {r.movie_id: (r.classic, r.nineties, r.recent) for r in rec.era_flags(cat, by_release_year=True).collect()}
+    assert flags == {1: (False, False, True), 2: (False, False, False), 3: (False, False, False)}
+
+
+def test_titles_lose_any_white_space_and_epochs_become_times(spark):
+    row = spark.createDataFrame([("\u00a0\u3000Rain\u2003(1999)", 86399)], "title string, ts long") \
+        .select(clean_title("title").alias("title"), event_time("ts").cast("long").alias("ts")).first()
+    assert tuple(row) == ("Rain", 86399)
+
+
+def test_many_best_scores_leave_a_short_list(spark):
+    users, items = [(u, 9.0, [0.0]) for u in range(3)], [(m, 0.0, [0.0]) for m in range(200)]
+    model = _model(spark, users, items)
+    found = rec.top_n(model, spark.range(3).toDF("user_id"), spark.range(200).toDF("movie_id"), 4).collect()
+    assert sorted((r.user_id, r.pos, r.movie_id) for r in found) == [(u, p + 1, p) for u in range(3) for p in range(4)]
