@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import gc
+import hashlib
 import os
 import re
 from array import array
@@ -27,7 +28,7 @@ from ratingforge.llm.storage import read_table
 #: How the vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that one worker keeps, about a kilobyte each, and words, about 200 bytes each.
-KEPT_STATES, KEPT_WORDS, KEPT_LENGTH = 1 << 17, 1 << 19, 40
+KEPT_STATES, KEPT_WORDS, KEPT_LENGTH = 1 << 16, 1 << 18, 40
 
 
 class MergeTransducer:
@@ -256,18 +257,21 @@ def decode_column(ids: str, path: str) -> Column:
     return decode(ids)
 
 
-def round_trip_column(text: str, path: str) -> Column:
-    """Token ids of whole texts and the text decoded from them, as a struct of ids and decoded.
+def round_trip_digests(text: str, path: str) -> Column:
+    """Encode whole texts and decode their ids: a struct of n_tokens, ids_sha256 and decoded_sha256.
 
-    One Python worker does both, so that only one of them has to hold the states.
+    A worker holds the ids of one text at a time and sends only their digests on.
     """
 
-    @F.pandas_udf("ids array<int>, decoded string")
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def round_trip(texts: pd.Series) -> pd.DataFrame:
-        ids = [text_ids(path).encode(t) for t in texts]
-        decoded = [decoder(path).decode(i.tolist()) for i in ids]
+        rows = []
+        for one in texts:
+            ids = text_ids(path).encode(one).tolist()
+            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                         hashlib.sha256(decoder(path).decode(ids).encode()).hexdigest()))
         gc.freeze()  # the states stay; looking for garbage among them takes longer each time
-        return pd.DataFrame({"ids": ids, "decoded": decoded})
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return round_trip(text)
 
@@ -276,7 +280,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", round_trip_column("text", path).alias("made")).select(
-        "doc_id", F.size("made.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("made.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("made.decoded", 256).alias("decoded_sha256"))
+    return docs.select("doc_id", round_trip_digests("text", path).alias("made")).select("doc_id", "made.*")
