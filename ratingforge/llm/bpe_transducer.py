@@ -28,7 +28,7 @@ from ratingforge.llm.storage import read_table
 #: How the vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that one worker keeps, about a kilobyte each, and words, about 200 bytes each.
-KEPT_STATES, KEPT_WORDS, KEPT_LENGTH = 1 << 16, 1 << 18, 40
+KEPT_STATES, KEPT_WORDS, KEPT_LENGTH = 1 << 16, 1 << 19, 40
 
 
 class MergeTransducer:
