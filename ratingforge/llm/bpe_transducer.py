@@ -266,11 +266,15 @@ def round_trip_digests(text: str, path: str) -> Column:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def round_trip(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for one in texts:
-            ids = text_ids(path).encode(one).tolist()
-            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                         hashlib.sha256(decoder(path).decode(ids).encode()).hexdigest()))
-        gc.freeze()  # the states stay; looking for garbage among them takes longer each time
+        gc.disable()  # the states stay; looking for garbage among them takes longer each time
+        try:
+            for one in texts:
+                ids = text_ids(path).encode(one).tolist()
+                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(decoder(path).decode(ids).encode()).hexdigest()))
+        finally:
+            gc.freeze()
+            gc.enable()
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return round_trip(text)
