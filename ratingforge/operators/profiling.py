@@ -18,7 +18,7 @@ from ratingforge.functions.columns import (SCALE_MAX, SCALE_MIN, clean_title, ge
                                           year_month)
 from ratingforge.operators.catalogue import genre_tokens
 from ratingforge.operators.common import exact_mean_2dp, scalar, top_k
-from ratingforge.operators.keys import with_dense_index
+from ratingforge.session import cut_lineage
 
 
 def _rating_stats(valid: DataFrame, key: str) -> DataFrame:
@@ -233,13 +233,15 @@ def exact_quantiles(values: DataFrame, columns: list[str],
                     probs: tuple[float, ...]) -> dict[str, list[float | None]]:
     """Exact quantiles of several columns with linear interpolation at p*(n-1).
 
-    All columns are stacked as (column, value) pairs and ranked by one
-    range-partitioned sort (dense index); only the rows at the needed ranks are
-    fetched, so no task ever holds all distinct values of a column.
+    All columns are stacked as (column, value) pairs and counted. The distinct pairs
+    are range-partitioned and their counts added up in order, which gives the ranks
+    that each value takes; only the values at the needed ranks are fetched. So no task
+    ever holds all distinct values of a column, and a frequent value is one row.
     """
     stacked = values.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns
     ])).alias("s")).select("s.c", "s.v").where(F.col("v").isNotNull())
+    distinct = stacked.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
     counts = {r["c"]: r["n"] for r in stacked.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
     start, offset = {}, 0
     for c in sorted(counts):
@@ -252,11 +254,19 @@ def exact_quantiles(values: DataFrame, columns: list[str],
             wanted.update({start[c] + int(math.floor(pos)), start[c] + int(math.ceil(pos))})
     at = {}
     if wanted:
-        # A row id after the value spreads runs of equal values (a hot rating) over
-        # several range partitions; equal values are interchangeable, so ranks hold.
-        spread = stacked.withColumn("_row", F.monotonically_increasing_id())
-        ranked = with_dense_index(spread, ["c", "v", "_row"], "_r", start=0)
-        at = {r["_r"]: r["v"] for r in ranked.where(F.col("_r").isin(sorted(wanted))).collect()}
+        # Range bounds are sampled anew whenever the exchange runs, so its result is stored.
+        parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = cut_lineage(distinct.repartitionByRange(parts, "c", "v")
+                             .withColumn("_part", F.spark_partition_id()))
+        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = ranged.groupBy("_part").agg(F.sum("n").alias("_rows")).select(
+            "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+        within = F.sum("n").over(Window.partitionBy("_part").orderBy("c", "v"))
+        ends = ranged.withColumn("_within", within).join(F.broadcast(offsets), "_part") \
+            .select("v", "n", (F.col("_offset") + F.col("_within")).alias("end"))
+        holds = F.exists(F.lit(sorted(wanted)), lambda r: (r < F.col("end")) & (r >= F.col("end") - F.col("n")))
+        for row in ends.where(holds).collect():
+            at.update({r: row["v"] for r in wanted if row["end"] - row["n"] <= r < row["end"]})
     out = {}
     for c in columns:
         n = counts.get(c, 0)

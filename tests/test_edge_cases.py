@@ -60,6 +60,12 @@ def test_describe_uses_interpolated_quartiles(spark):
     assert (row["n"], row["q1"], row["median"], row["q3"]) == (4, 1.75, 2.5, 3.25)
 
 
+def test_describe_ranks_frequent_values_and_columns_apart(spark):
+    df = spark.createDataFrame([(5.0, i) for i in range(7)] + [(1.0, None), (9.0, 7)], "v double, w int")
+    rows = {r["column_name"]: (r["n"], r["q1"], r["median"], r["q3"]) for r in prof.describe(df).collect()}
+    assert rows == {"v": (9, 5.0, 5.0, 5.0), "w": (8, 1.75, 3.5, 5.25)}
+
+
 def test_k_core_passes_until_nothing_drops(spark):
     # Users a, b, c as 1, 2, 3; pairs a1 a2 b1 b2 c2 c3.
     df = spark.createDataFrame([(1, 1, 4.0), (1, 2, 4.0), (2, 1, 4.0), (2, 2, 4.0), (3, 2, 4.0),

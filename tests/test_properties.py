@@ -252,6 +252,27 @@ def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, sf001):
     assert resumed == whole
 
 
+def test_ingest_keeps_messages_older_than_those_before_a_restart(spark, sf001):
+    t = RawTables(spark, sf001)
+    raw = os.path.join(_scratch(), "raw")
+    t.ratings_raw.write.parquet(os.path.join(raw, "ratings_raw.parquet"))
+    t.movies_raw.write.parquet(os.path.join(raw, "movies_raw.parquet"))
+    events = t.rating_events.dropDuplicates(["kafka_partition", "kafka_offset"])
+    border = F.lit("2026-10-01").cast("timestamp_ntz")
+    topic, out = os.path.join(raw, "rating_events.parquet"), os.path.join(_scratch(), "late")
+    for part, rows in enumerate((events.where(F.col("received_at") >= border),
+                                 events.where(~F.coalesce(F.col("received_at") >= border, F.lit(False))))):
+        rows.write.parquet(os.path.join(topic, f"part={part}"))
+        assert rows.limit(1).count()
+        current = sorted(map(tuple, event_jobs.run_ingest(spark, f"file:{raw}", out).collect()))
+    at_once = event_jobs.run_ingest(spark, raw, os.path.join(_scratch(), "once")).collect()
+    assert current == sorted(map(tuple, at_once))
+    stored = [spark.read.parquet(os.path.join(out, name)).select("kafka_partition", "kafka_offset")
+              for name in ("events", "rejected")]
+    assert sorted(map(tuple, stored[0].unionAll(stored[1]).collect())) == \
+        sorted(map(tuple, events.select("kafka_partition", "kafka_offset").collect()))
+
+
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     from ratingforge.streaming import ingest
     from ratingforge.streaming.events import decode_rating_events, validate_rating_events
