@@ -3,9 +3,10 @@
 The vectors are dealt out to lists around centroids. The centroids come from halving a
 sample again and again at the median, so that the lists are about equally full, and then
 move to the middle of what is nearest to them. A vector near a border goes to several
-lists. A search finds the nearest centroids by walking a
-graph of neighbouring centroids, drops those much farther away than the nearest, and
-compares the query with all vectors of the lists that remain.
+lists. A search finds the nearest centroids, for few of them by walking a graph of
+neighbouring centroids, and compares the query with all vectors of their lists. How many
+lists that takes depends on the data: some of the queries are first compared with every
+vector, and the searches look into as many lists as those need to find their neighbours.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ SAMPLE_VECTORS, MOST_LISTS = 20000, 4096
 LIST_ROWS, PART_ROWS = 250, 10000
 #: A vector is in all lists, up to COPIES, whose centroid is at most this times as far as the nearest.
 BORDER, COPIES = 1.15, 4
-#: A search looks into all lists, up to PROBES, whose centroid is at most this times as far as the nearest.
-REACH, PROBES = 1.4, 48
+#: Share of the true neighbours that the searched lists must hold, measured on so many of the queries.
+RECALL, TRIALS = 0.99, 400
 #: Times that the centroids move.
 ROUNDS = 8
 #: Neighbours of a centroid in the graph, and centroids that a walk starts from.
@@ -87,8 +88,10 @@ class CentroidGraph:
         """About the ``count`` nearest centroids of each vector, nearest first, and their distances.
 
         Of the centroids found so far the best stay, and their neighbours are looked at,
-        until that changes nothing any more.
+        until that changes nothing any more. For more than STARTS, comparing all is cheaper.
         """
+        if count > STARTS:
+            return self.all_nearest(vectors, count)
         k, n = len(self.centroids), len(vectors)
         count = min(count, k)
         width = max(count, min(k, STARTS))
@@ -120,6 +123,39 @@ def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
                 yield query_id, ids[near[i]], exact[i]
 
 
+def lists_to_search(graph: CentroidGraph, trials: np.ndarray, homes: list[tuple[int, set[int]]]) -> int:
+    """The number of nearest lists in which searches find the RECALL share of neighbours.
+
+    ``homes`` has, for each true neighbour of a trial, the trial's row and the lists that hold the neighbour.
+    """
+    count = 1
+    while count < len(graph.centroids):
+        searched = [set(lists) for lists in graph.nearest(trials, count)[0].tolist()]
+        if sum(not searched[row].isdisjoint(lists) for row, lists in homes) >= RECALL * len(homes):
+            break
+        count += count // 8 + 1
+    return min(count, len(graph.centroids))
+
+
+def true_neighbours(rows: DataFrame, trials: np.ndarray, trial_ids: np.ndarray, k: int) -> DataFrame:
+    """query_id and vec_id of the k nearest of all ``rows`` to each trial."""
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame(columns=["query_id", "vec_id", "score"])
+        for batch in batches:
+            batch = batch.drop_duplicates("vec_id")
+            found = nearest_rows(trials, trial_ids, directions(batch["embedding"]), batch["vec_id"].to_numpy(), k)
+            found = pd.DataFrame([*best.itertuples(index=False, name=None), *found], columns=best.columns)
+            best = found.sort_values(["score", "vec_id"], ascending=[False, True]) \
+                .drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+        yield best
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return rows.select("vec_id", "embedding").mapInPandas(closest, "query_id long, vec_id long, score double") \
+        .where("score >= -1.5").groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "vec_id")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     """The k nearest found of each query: query_id, rank (from 1), vec_id and the cosine as score.
 
@@ -158,14 +194,28 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
         sizes[row["list"]] = row["count"]
     parts = np.maximum(1, -(-sizes // PART_ROWS))
 
+    trials = rows.where("asks").select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS) \
+        .toPandas().drop_duplicates("vec_id")
+    if trials.empty:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    tried, row_of = directions(trials["embedding"]), {int(i): row for row, i in enumerate(trials["vec_id"])}
+    near = true_neighbours(rows, tried, trials["vec_id"].to_numpy(), k)
+    homes = posted.select("vec_id", "list").join(F.broadcast(near), "vec_id") \
+        .groupBy("query_id", "vec_id").agg(F.collect_set("list").alias("lists")).collect()
+    probes = lists_to_search(graph, tried, [(row_of[r["query_id"]], set(r["lists"])) for r in homes])
+    enough = (k + 1) * COPIES  # vectors in the searched lists, so that k others must be among them
+
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                lists, far = graph.nearest(directions(part["embedding"]), PROBES)
+                asked, count = directions(part["embedding"]), probes
+                lists = graph.nearest(asked, count)[0]
+                while count < len(sizes) and (sizes[lists].sum(axis=1) < enough).any():
+                    count *= 2
+                    lists = graph.nearest(asked, count)[0]
                 held = np.cumsum(sizes[lists], axis=1) - sizes[lists]
-                # However near the first lists are, go on until k other vectors must be among them.
-                row, nth = np.nonzero((far <= REACH * far[:, :1] + CLOSE) | (held < (k + 1) * COPIES))
+                row, nth = np.nonzero((np.arange(lists.shape[1]) < probes) | (held < enough))
                 each = parts[lists[row, nth]]
                 found = part.iloc[np.repeat(row, each)].assign(list=np.repeat(lists[row, nth], each))
                 yield found.assign(part=np.concatenate([np.arange(n) for n in each] or [[]]).astype(int))

@@ -43,6 +43,19 @@ def test_recall_over_a_whole_table(spark, sf01):
         assert all(abs(exact[i] - s) < 1e-12 for i, s in near)
 
 
+def test_recall_with_many_lists_and_no_clusters(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_ROWS", 8)
+    counts, measure = [], posting_lists.lists_to_search
+    monkeypatch.setattr(posting_lists, "lists_to_search", lambda *a: counts.append(measure(*a)) or counts[-1])
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(10000, 24)).tolist()))
+    found = lists(nearest_neighbours(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"),
+                                     F.col("vec_id") % 50 == 0).collect())
+    want = brute_force(vectors, [i for i in vectors if i % 50 == 0], 5)
+    hits = [len({i for i, _ in found[q]} & {i for i, _ in want[q]}) / 5 for q in want]
+    assert np.mean(hits) >= 0.98
+    assert counts[0] < 0.2 * 10000 / 8  # far from all lists
+
+
 @pytest.mark.parametrize("part_rows", [10000, 60])
 def test_many_copies_rank_by_id(spark, monkeypatch, part_rows):
     monkeypatch.setattr(posting_lists, "LIST_ROWS", 50)
