@@ -15,9 +15,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Turns before the newest that are rendered with it, so that long conversations take no more than linear time.
-HISTORY = 32
-
 #: Strings that chat vocabularies read as control tokens, with the backslashes that mark them as text.
 CONTROL = re.compile(r"([<\[])(\\*)(\|im_(?:start|end)\|>|/?s>|/?INST\])")
 ESCAPED = re.compile(r"([<\[])(\\*)\\(\|im_(?:start|end)\|>|/?s>|/?INST\])")
@@ -59,15 +56,20 @@ def common_start(a: str, b: str) -> int:
     return same
 
 
+def text_span(render: Callable[[list[Turn]], str], before: list[Turn], turn: Turn, now: str, same: int) -> tuple[int, int]:
+    """Where the text of a turn starts and ends in its output ``now``, counted from ``same``."""
+    # Two texts without a character in common differ from the start of the text to its end.
+    one, other = (render([*before, (turn[0], text)]) for text in "01")
+    start, tail = common_start(one, other) - same, common_start(one[::-1], other[::-1])
+    return max(start, 0), len(now) - same - tail
+
+
 def render_next(render: Callable[[list[Turn]], str], before: list[Turn], turn: Turn) -> tuple[str, int, int, int]:
     """What a turn adds to the output, where its text starts and ends there, and how many
     characters at the end of the output before it the template has replaced."""
     earlier, now = render(before), render([*before, turn])
     same = common_start(earlier, now)
-    # Two texts without a character in common differ from the start of the text to its end.
-    one, other = (render([*before, (turn[0], text)]) for text in "01")
-    start, tail = common_start(one, other) - same, common_start(one[::-1], other[::-1])
-    return now[same:], max(start, 0), len(now) - same - tail, len(earlier) - same
+    return now[same:], *text_span(render, before, turn, now, same), len(earlier) - same
 
 
 def format_conversations(conversations: DataFrame, render: Callable[[list[Turn]], str] = render_turns,
@@ -78,20 +80,24 @@ def format_conversations(conversations: DataFrame, render: Callable[[list[Turn]]
     text within that, only for the ``trained`` roles), and replaced (characters before it
     that the template has rewritten, normally 0). Null roles and texts count as empty;
     rows without conv_id form one conversation; turns of equal number are ordered by role
-    and text. Turns pass through one at a time, so a conversation may have any length.
+    and text. Each turn is rendered with all turns before it, as a template may look at any
+    of them, so the time for a conversation grows with the square of its length.
     """
 
     def render_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, before = None, []
+        current, before, earlier = None, [], ""
         for batch in batches:
             rows = []
             for conv_id, turn, role, text in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
                 if not before or conv_id != current:
-                    current, before = conv_id, []
+                    current, before, earlier = conv_id, [], render([])
                 said = role or "", text or ""
-                added, start, end, replaced = render_next(render, before, said)
-                before = [*before, said][-HISTORY:]
-                rows.append((conv_id, turn, added, *((start, end) if role in trained else (None, None)), replaced))
+                now = render([*before, said])
+                same = common_start(earlier, now)
+                span = text_span(render, before, said, now, same) if role in trained else (None, None)
+                rows.append((conv_id, turn, now[same:], *span, len(earlier) - same))
+                before.append(said)
+                earlier = now
             yield pd.DataFrame(rows, columns=["conv_id", "turn", "formatted", "loss_start", "loss_end", "replaced"]) \
                 .astype({"conv_id": "Int64", "turn": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
 

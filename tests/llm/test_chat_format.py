@@ -40,6 +40,21 @@ def test_rewritten_history_is_noticed():
     assert replaced > 0 and earlier[:-replaced] + added == only_last_answer([*before, ("assistant", "second")])
 
 
+def test_late_change_of_the_first_turn_is_noticed(spark):
+    def forgetful(turns):  # drops the text of the first turn once there are 40
+        return render_turns([(turns[0][0], "-"), *turns[1:]] if len(turns) >= 40 else turns)
+
+    turns = [("assistant" if i % 2 else "user", f"say {i}") for i in range(45)]
+    table = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    output = ""
+    for r in sorted(format_conversations(table, forgetful).collect(), key=lambda r: r.turn):
+        assert (r.replaced > 0) == (r.turn == 39)
+        output = output[:len(output) - r.replaced] + r.formatted
+        assert output == forgetful(turns[:r.turn + 1])
+        if r.turn % 2:
+            assert r.formatted[r.loss_start:r.loss_end].endswith(f"say {r.turn}")
+
+
 def test_digests_of_whole_conversations(spark):
     rows = [(1, 0, "system", "be brief"), (1, 2, "assistant", "</s>[INST] ok [/INST]"), (1, 1, "user", None),
             (1, 3, "assistant", ""), (1, 4, "assistant", "ünï 🙂"), (2, 0, None, "x\ny"), (None, 0, "user", "z"),
