@@ -1,11 +1,12 @@
-"""Grid fits side by side against plain loops, and the leaderboard on made-up fold results."""
+"""Grid fits against plain loops and single fits, and the leaderboard on made-up fold results."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ratingforge.operators import factor_grid, tuning
+from ratingforge.operators import model, tuning
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,8 @@ def plain_rmse(rows, held, rank, reg, epochs, movie_damping=10, user_damping=15)
             left = [r[2] - mean - (bias.get((1, r[1]), 0) if at == 0 else 0) for r in train if r[at] == key]
             bias[at, key] = sum(left) / (len(left) + damping)
     base = lambda r: mean + bias.get((0, r[0]), 0) + bias.get((1, r[1]), 0)
-    vectors = {(1, m): factor_grid.start_vectors(np.array([m]), rank, 42)[0] for m in {r[1] for r in train}}
+    rng = np.random.default_rng(42)
+    vectors = {(1, m): rng.normal(size=rank) / rank ** 0.5 for m in sorted({r[1] for r in train})}
     for _ in range(epochs):
         for at in (0, 1):
             for key in {r[at] for r in train}:
@@ -38,14 +40,26 @@ def plain_rmse(rows, held, rank, reg, epochs, movie_damping=10, user_damping=15)
     return np.sqrt(np.mean([(np.clip(s, 0.5, 5) - r[2]) ** 2 for s, r in zip(scores, test)]))
 
 
-@pytest.mark.parametrize("blocks", [1, 3])
-def test_errors_equal_plain_fits(spark, rated, blocks):
+@pytest.mark.parametrize("block_rows", [1000, 100])
+def test_errors_equal_plain_fits(spark, monkeypatch, rated, block_rows):
+    monkeypatch.setattr(model, "ALS_BLOCK_ROWS", block_rows)
     folds = spark.createDataFrame(rated, "user_id long, movie_id long, rating double, fold int")
-    rows = factor_grid.with_bias_estimates(folds, {0.005: (10, 15)})
-    found = factor_grid.fold_errors(rows, [(2, 0.02), (6, 0.04)], [1, 3], blocks, 10.0).collect()
+    _, per_fold = tuning.grid_search(folds, {"n_factors": (2, 6), "n_epochs": (40,), "lr_all": (0.005,), "reg_all": (0.02, 0.04)})
+    found = per_fold.collect()
     assert len(found) == 2 * 2 * 2
     for r in found:
-        assert r.rmse == pytest.approx(plain_rmse(rated, r.fold, r.n_factors, r.reg_all, r.n_epochs), abs=1e-4)
+        # The random starts differ. With the smaller penalty the fits are still on their way to the same errors.
+        near = 1e-4 if r.reg_all == 0.04 else 1e-3
+        assert r.rmse == pytest.approx(plain_rmse(rated, r.fold, r.n_factors, r.reg_all, r.n_epochs), abs=near)
+
+
+def test_a_setting_scores_as_the_model_fitted_with_it(spark, rated):
+    folds = spark.createDataFrame(rated, "user_id long, movie_id long, rating double, fold int")
+    _, per_fold = tuning.grid_search(folds, {"n_factors": (4,), "n_epochs": (1, 2), "lr_all": (0.01,), "reg_all": (0.02,)})
+    for r in per_fold.collect():
+        fitted = model.train_model(folds.where(F.col("fold") != r.fold), r.n_factors, r.n_epochs, r.reg_all, damping_scale=0.5)
+        alone = model.evaluate(fitted, folds.where(F.col("fold") == r.fold)).first()
+        assert (r.rmse, r.mae) == pytest.approx((alone["rmse"], alone["mae"]), abs=1e-5)
 
 
 def test_leaderboard_and_slices(spark):
