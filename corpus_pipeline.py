@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Each stage gets what the one before it kept: documents in a known language, then those
+Each stage gets what the one before it kept: documents with letters, then those
 of good quality, then one of each group of near copies; the last stage packs their
 tokens into sequences. Between stages the documents are stored as Parquet.
 """
@@ -19,7 +19,7 @@ from ratingforge.llm.storage import read_table, stored
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language."""
+    """Drop documents without letters, which are in no language."""
     return keep_known_languages(docs)
 
 

@@ -168,9 +168,15 @@ def language_of(network: ByteNetwork | None) -> Callable[[str], Column]:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language, learned from their own labels."""
-    predict = language_of(learn_languages(docs))
-    return docs.where(predict("text")["lang_pred"] != UNKNOWN)
+    """The rows of ``docs`` whose text has letters, so that it can be in a language.
+
+    The languages are learned from the rows' own labels. A text in another one counts as
+    the most similar of them and stays; without labels, the letters alone decide.
+    """
+    network = learn_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(network)("text")["lang_pred"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

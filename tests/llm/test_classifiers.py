@@ -34,7 +34,8 @@ def test_network_reads_every_window():
 def test_odd_texts_and_labels(spark, make_docs, odd_texts):
     docs = make_docs([*enumerate(odd_texts), (None, "abc"), (3, "\n\n")])
     assert language.learn_languages(docs) is None
-    assert language.keep_known_languages(docs).count() == 0
+    letters = [t for t in [*odd_texts, "abc"] if t and any(map(str.isalpha, t))]
+    assert sorted(r.text for r in language.keep_known_languages(docs).collect()) == sorted(letters)
     rows = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b"))
     found = rows.select("text", language.language_of(language.learn_languages(rows))("text").alias("r")).collect()
     assert {r.text for r in found if r.r.lang_pred == "und"} == {None, "", " ", "\n\n"}
