@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from ratingforge.llm.storage import read_table
 
-#: Bound of the training sample: documents, and consecutive lines of each.
-SAMPLE_DOCUMENTS, SAMPLE_LINES = 4000, 64
+#: Bound of the training sample: documents, and lines of each. Longer ones give so many runs of neighbouring lines.
+SAMPLE_DOCUMENTS, SAMPLE_LINES, SAMPLE_RUNS = 4000, 64, 4
 #: Shares of the sampled lines below which the ranges of a property end; each range has a
 #: weight of its own. Bad lines are found at the far ends.
 RANGE_ENDS = (0.01, 0.03, 0.06, 0.12, 0.3, 0.5, 0.7, 0.88, 0.94, 0.97, 0.99)
@@ -130,17 +130,28 @@ class LineField:
         return np.clip(np.add.reduceat(good * weights, starts) / np.add.reduceat(weights, starts), 0, 1)
 
 
-def fit_field(texts: list[np.ndarray], labels: np.ndarray) -> LineField:
-    """Maximise the likelihood of the labels by Adam; both labels weigh the same in total."""
+def line_runs(lines: np.ndarray) -> list[np.ndarray]:
+    """All lines of a text, or of a long one SAMPLE_RUNS runs of lines spread over all of it."""
+    if len(lines) <= SAMPLE_LINES:
+        return [lines]
+    run = SAMPLE_LINES // SAMPLE_RUNS
+    return [lines[at:at + run] for at in np.linspace(0, len(lines) - run, SAMPLE_RUNS).round().astype(int)]
+
+
+def fit_field(texts: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) -> LineField:
+    """Maximise the likelihood of the labels by Adam; both labels weigh the same in total.
+
+    ``shares`` says which part of its document each text is, so that all documents weigh the same.
+    """
     lengths = np.array([len(x) for x in texts])
     properties = np.concatenate(texts)
     cuts = np.quantile(properties, RANGE_ENDS, axis=0).T
     field = LineField(cuts, np.zeros((3, PROPERTIES, RANGES)), 0.0, np.zeros(2))
     ranges, truth = field.ranges(properties), np.repeat(labels, lengths).astype(float)
     steps, (has_before, has_after) = line_steps(lengths), field.neighbours(lengths)
-    share = labels.mean()
-    each = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) / lengths
-    weight = np.repeat(each, lengths) / len(labels)
+    share = np.average(labels, weights=shares)
+    each = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) * shares / lengths
+    weight = np.repeat(each, lengths) / shares.sum()
     values = np.zeros(3 * PROPERTIES * RANGES + 3)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     size = PROPERTIES * RANGES
@@ -172,16 +183,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> LineField | None:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = (line_properties(t)[:SAMPLE_LINES].ravel() for t in batch["text"])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "lines": list(lines)})
+            runs = [line_runs(line_properties(t)) for t in batch["text"]]
+            yield pd.DataFrame([(doc_id, quality, 1 / len(own), run.ravel()) for doc_id, quality, own
+                                in zip(batch["doc_id"], batch["quality"], runs) for run in own],
+                               columns=["doc_id", "quality", "share", "lines"])
 
     # The sample is bounded, so its ids and labels can go to every task.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
-        .mapInPandas(describe, "doc_id long, quality int, lines array<double>").toPandas()
+        .mapInPandas(describe, "doc_id long, quality int, share double, lines array<double>").toPandas()
     if sample["quality"].nunique() < 2:
         return None
     sample = sample.sort_values("doc_id", kind="stable")
-    return fit_field([np.asarray(x).reshape(-1, PROPERTIES) for x in sample["lines"]], sample["quality"].to_numpy())
+    return fit_field([np.asarray(x).reshape(-1, PROPERTIES) for x in sample["lines"]], sample["quality"].to_numpy(),
+                     sample["share"].to_numpy())
 
 
 def quality_of(field: LineField | None) -> Callable[[str], Column]:

@@ -49,6 +49,15 @@ def test_odd_texts_and_labels(spark, make_docs, odd_texts):
     assert quality.keep_good_documents(docs.limit(0), labels).count() == 0
 
 
+def test_quality_is_learned_from_whole_documents(spark, make_docs):
+    # Made up: good and bad documents begin alike and differ after a hundred lines.
+    start, good, bad = "A plain sentence with some words.\n" * 100, "It goes on as it began, in words.\n" * 200, "$$ 0 %% 1 ##\n" * 200
+    docs = make_docs({i: start + (good if i % 2 else bad) for i in range(20)})
+    field = quality.learn_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")))
+    better, worse = field.score([start + good, start + bad])
+    assert better > worse + 0.2
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_marginals_equal_the_sum_over_all_labellings(seed):
     rng = np.random.default_rng(seed)
