@@ -44,13 +44,18 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column: of a string the first seven bytes; null comes first."""
-    value = F.col(column)
+def in_order(df: DataFrame, column: str) -> Column:
+    """A number, or for a string column a string, in the order of the column; null comes first."""
     if dict(df.dtypes)[column] == "string":
-        first = F.hex(F.substring(value.cast("binary"), 1, 7))
-        value = F.conv(F.rpad(first, 14, "0"), 16, 10)
-    return F.coalesce(value.cast("double"), F.lit(-1.0))
+        return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
+    return F.coalesce(F.col(column).cast("double"), F.lit(-1.0))
+
+
+def string_cuts(rows: DataFrame, column: str, total: int, marks: list[float]) -> list[str]:
+    """The strings at the ``marks`` (shares of all rows) in the order of ``column``."""
+    # Ordering by more than the column spreads a frequent string over several tasks.
+    at = with_dense_index(rows.select(column, "text_crc32", "doc_id"), [column, "text_crc32", "doc_id"], "position", start=0)
+    return sorted(r[0] for r in at.where(F.col("position").isin([int(m * total) for m in marks])).select(column).collect())
 
 
 def shard_documents(docs: DataFrame, metadata: list[str], shards: int = 16) -> DataFrame:
@@ -65,18 +70,20 @@ def shard_documents(docs: DataFrame, metadata: list[str], shards: int = 16) -> D
     own = [c for c in metadata if c != "size"]
     sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                         F.crc32(text.cast("binary")).alias("text_crc32"),
-                        *(as_number(docs, c).alias(f"dimension_{c}") for c in own))
+                        *(in_order(docs, c).alias(f"dimension_{c}") for c in own))
     sized = stored(sized.withColumn("dimension_size", F.col("size").cast("double"))
                    if "size" in metadata else sized, "document-sizes")
     names = [f"dimension_{c}" for c in metadata]
     marks = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    total, *cuts = sized.agg(F.count("*"), *(F.percentile_approx(c, marks, 10000) for c in names)).first()
-    if not total:
-        cuts = [[0.0]] * len(names)
+    strings = [c for c, kind in sized.select(*names).dtypes if kind == "string"]
+    total, *cuts = sized.agg(F.count("*"), *(F.lit(None) if c in strings else F.percentile_approx(c, marks, 10000)
+                                             for c in names)).first()
+    cuts = [string_cuts(sized, name, total, marks) if name in strings else cut or [0.0] for name, cut in zip(names, cuts)]
 
     @F.pandas_udf("long")
     def place(*values: pd.Series) -> pd.Series:
-        cells = [np.searchsorted(np.asarray(c), v.to_numpy(), "right") for c, v in zip(cuts, values)]
+        cells = [np.searchsorted(np.asarray(c, object if name in strings else float), v.to_numpy(), "right")
+                 for name, c, v in zip(names, cuts, values)]
         return pd.Series(hilbert_index(np.stack(cells)))
 
     placed = sized.select("doc_id", "size", "text_crc32", place(*names).alias("curve"))

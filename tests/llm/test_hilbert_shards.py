@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingforge.llm.hilbert_shards import hilbert_index, shard_documents, sharded_documents, write_shards
 from ratingforge.llm.storage import read_table
@@ -37,6 +38,13 @@ def test_shards_are_equal_gapless_and_prune(spark, sf01):
         assert np.mean(hit) < 0.7
 
 
+def test_strings_with_a_common_start_prune(spark, make_docs):
+    docs = make_docs({i: f"text {i}" for i in range(640)}) \
+        .withColumn("source", F.concat(F.lit("https://site"), (F.col("doc_id") % 32).cast("string")))
+    placed = shard_documents(docs, ["source"], shards=16).join(docs.select("doc_id", "source"), "doc_id")
+    assert placed.groupBy("shard").agg(F.countDistinct("source").alias("n")).agg(F.max("n")).first()[0] <= 3
+
+
 def test_odd_tables_and_files(spark, make_docs, odd_texts):
     docs = make_docs([*enumerate(odd_texts), (None, "a"), (1, ""), (1, "")])
     rows = shard_documents(docs, ["lang", "length"], shards=7).toPandas()
