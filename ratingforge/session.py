@@ -71,13 +71,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh output folder for a job that writes files, inside the shared work area.
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A path inside the shared work area, the same in every call.
 
     The work area is ``ratingforge.work.dir`` when set, else a subfolder of the
-    checkpoint folder. Each call returns a new, not yet existing path.
+    checkpoint folder.
     """
     base = spark.conf.get(WORK_DIR_CONF, None)
     if not base:
         base = os.path.join(checkpoint_dir(spark).replace("file:", "", 1), "ratingforge-work")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(base, name)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for a job that writes files, inside the shared work area.
+
+    Each call returns a new, not yet existing path.
+    """
+    return shared_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

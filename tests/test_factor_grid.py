@@ -1,73 +1,98 @@
-"""Grid fits against plain loops and single fits, and the leaderboard on made-up fold results."""
+"""Descent fits against a plain loop, the grid search, and its leaderboard on made-up fold results."""
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratingforge.operators import model, tuning
+from ratingforge.operators.descent import START_SPREAD, Descent, Fit
+
+RATED = "user_id long, movie_id long, rating double, fold int"
 
 
 @pytest.fixture(scope="module")
 def rated():
-    """Made-up ratings of 30 users and 12 movies with one hidden taste, in two folds."""
+    """Made-up ratings of 30 users and 12 movies with one hidden taste, in two folds. Everybody rated movie 0."""
     rng = np.random.default_rng(3)
     taste, kind = rng.normal(size=30), rng.normal(size=12)
-    return [(u, m - 5, float(np.clip(3 + taste[u] * kind[m], 0.5, 5)), int(rng.integers(2)))
-            for u in range(30) for m in range(12) if rng.random() < 0.7] + [(99, 50, 4.0, 0)]
-
-
-def plain_rmse(rows, held, rank, reg, epochs, movie_damping=10, user_damping=15):
-    train, test = [r for r in rows if r[3] != held], [r for r in rows if r[3] == held]
-    mean, bias = np.mean([r[2] for r in train]), {}
-    for at, damping in ((1, movie_damping), (0, user_damping)):
-        for key in {r[at] for r in train}:
-            left = [r[2] - mean - (bias.get((1, r[1]), 0) if at == 0 else 0) for r in train if r[at] == key]
-            bias[at, key] = sum(left) / (len(left) + damping)
-    base = lambda r: mean + bias.get((0, r[0]), 0) + bias.get((1, r[1]), 0)
-    rng = np.random.default_rng(42)
-    vectors = {(1, m): rng.normal(size=rank) / rank ** 0.5 for m in sorted({r[1] for r in train})}
-    for _ in range(epochs):
-        for at in (0, 1):
-            for key in {r[at] for r in train}:
-                mine = [r for r in train if r[at] == key]
-                seen = np.array([vectors[1 - at, r[1 - at]] for r in mine])
-                vectors[at, key] = np.linalg.solve(seen.T @ seen + 10 * reg * len(mine) * np.eye(rank),
-                                                   seen.T @ np.array([r[2] - base(r) for r in mine]))
-    none = np.zeros(rank)
-    scores = [base(r) + vectors.get((0, r[0]), none) @ vectors.get((1, r[1]), none) for r in test]
-    return np.sqrt(np.mean([(np.clip(s, 0.5, 5) - r[2]) ** 2 for s, r in zip(scores, test)]))
-
-
-@pytest.mark.parametrize("block_rows", [1000, 100])
-def test_errors_equal_plain_fits(spark, monkeypatch, rated, block_rows):
-    monkeypatch.setattr(model, "ALS_BLOCK_ROWS", block_rows)
-    folds = spark.createDataFrame(rated, "user_id long, movie_id long, rating double, fold int")
-    _, per_fold = tuning.grid_search(folds, {"n_factors": (2, 6), "n_epochs": (40,), "lr_all": (0.005,), "reg_all": (0.02, 0.04)})
-    found = per_fold.collect()
-    assert len(found) == 2 * 2 * 2
-    for r in found:
-        # The random starts differ. With the smaller penalty the fits are still on their way to the same errors.
-        near = 1e-4 if r.reg_all == 0.04 else 1e-3
-        assert r.rmse == pytest.approx(plain_rmse(rated, r.fold, r.n_factors, r.reg_all, r.n_epochs), abs=near)
-
-
-def test_a_setting_scores_as_the_model_fitted_with_it(spark, rated):
-    folds = spark.createDataFrame(rated, "user_id long, movie_id long, rating double, fold int")
-    _, per_fold = tuning.grid_search(folds, {"n_factors": (4,), "n_epochs": (1, 2), "lr_all": (0.01,), "reg_all": (0.02,)})
-    for r in per_fold.collect():
-        fitted = model.train_model(folds.where(F.col("fold") != r.fold), r.n_factors, r.n_epochs, r.reg_all, damping_scale=0.5)
-        alone = model.evaluate(fitted, folds.where(F.col("fold") == r.fold)).first()
-        assert (r.rmse, r.mae) == pytest.approx((alone["rmse"], alone["mae"]), abs=1e-5)
+    return [(u * 7, m - 5, float(np.clip(3 + taste[u] * kind[m], 0.5, 5)), int(rng.integers(2)))
+            for u in range(30) for m in range(12) if m == 5 or rng.random() < 0.7] + [(999, 50, 4.0, 0)]
+
+
+def plain_fit(spark, rows, fit, passes, blocks, seed=42):
+    """One rating after the other, tile by tile; returns the estimate of a pair."""
+    users, movies = (sorted({r[at] for r in rows}) for at in (0, 1))
+    order = {tuple(r[:2]): r[2] for r in spark.createDataFrame([r[:2] for r in rows], "u long, m long")
+             .select("u", "m", F.xxhash64(F.lit(seed), "u", "m")).collect()}
+    place = {r[:2]: (users.index(r[0]) % blocks, movies.index(r[1]) % blocks) for r in rows}
+    train = sorted((r for r in rows if r[3] != fit.held), key=lambda r: order[r[:2]])
+    mu, bias, factors = np.mean([r[2] for r in train]), {}, {}
+    for epoch, shift, b in itertools.product(range(passes), range(blocks), range(blocks)):
+        tile = (b, (b + shift) % blocks)
+        mine = [r for r in train if place[r[:2]] == tile]
+        rng = np.random.default_rng([seed, epoch, *tile])
+        for side, ids in ((0, users), (1, movies)):
+            new = [(side, i) for i in ids if any(r[side] == i for r in mine) and (side, i) not in factors]
+            for key, start in zip(new, rng.normal(0, START_SPREAD, (len(new), fit.n_factors))):
+                bias[key], factors[key] = 0.0, start
+        for u, m, rating, _ in mine:
+            p, q = (0, u), (1, m)
+            error = rating - mu - bias[p] - bias[q] - factors[p] @ factors[q]
+            bias[p] += fit.lr * (error - fit.reg * bias[p])
+            bias[q] += fit.lr * (error - fit.reg * bias[q])
+            factors[p], factors[q] = (factors[p] + fit.lr * (error * factors[q] - fit.reg * factors[p]),
+                                      factors[q] + fit.lr * (error * factors[p] - fit.reg * factors[q]))
+    none = np.zeros(fit.n_factors)
+    return lambda u, m: mu + bias.get((0, u), 0) + bias.get((1, m), 0) \
+        + factors.get((0, u), none) @ factors.get((1, m), none)
+
+
+@pytest.mark.parametrize("tile_ratings,blocks", [(1000, 2), (30, 3)])
+def test_fits_side_by_side_equal_plain_loops(spark, rated, tile_ratings, blocks):
+    fits = [Fit(3, 0.05, 0.02, 0), Fit(3, 0.02, 0.1, 0), Fit(5, 0.05, 0.02, 1), Fit(3, 0.05, 0.02, 1)]
+    descent = Descent(spark.createDataFrame(rated, RATED), fits, tile_ratings=tile_ratings)
+    assert descent.blocks == blocks
+    for _ in range(4):
+        descent.run_pass()
+    for fit, found in zip(fits, descent.errors()):
+        estimate = plain_fit(spark, rated, fit, 4, blocks)
+        off = [np.clip(estimate(u, m), 0.5, 5) - r for u, m, r, fold in rated if fold == fit.held]
+        assert found == pytest.approx((np.sqrt(np.mean(np.square(off))), np.mean(np.abs(off))), abs=1e-5)
+    # As a model, a fit scores every pair as the loop does; the user of the held-out fold alone is unknown.
+    pairs = spark.createDataFrame([r[:2] for r in rated] + [(-1, 0), (7, 12345)], "user_id long, movie_id long")
+    estimate = plain_fit(spark, rated, fits[1], 4, blocks)
+    for r in model.score_pairs(descent.model(1), pairs).collect():
+        assert r.score == pytest.approx(np.clip(estimate(r.user_id, r.movie_id), 0.5, 5), abs=1e-5)
+        assert r.user_known == (r.user_id not in (-1, 999))
+
+
+def test_search_scores_every_setting_after_its_passes(spark, rated):
+    grid = {"n_factors": (2, 4), "n_epochs": (1, 3), "lr_all": (0.05,), "reg_all": (0.02, 0.04)}
+    summary, per_fold = tuning.grid_search(spark.createDataFrame(rated, RATED), grid)
+    found = {tuple(r)[:5]: r.rmse for r in per_fold.collect()}
+    assert set(found) == {(*setting, fold) for setting in tuning.combinations(grid) for fold in (0, 1)}
+    estimate = plain_fit(spark, rated, Fit(4, 0.05, 0.04, 1), 3, 2)
+    off = [np.clip(estimate(u, m), 0.5, 5) - r for u, m, r, fold in rated if fold == 1]
+    assert found[4, 3, 0.05, 0.04, 1] == pytest.approx(np.sqrt(np.mean(np.square(off))), abs=1e-5)
+    assert summary.count() == 8 and summary.where("best_rmse").count() == 1
+
+
+def test_no_ratings_give_no_results(spark):
+    assert tuning.grid_search(spark.createDataFrame([], RATED))[0].count() == 0
+    descent = Descent(spark.createDataFrame([], RATED), [Fit(2, 0.01, 0.02)])
+    descent.run_pass()
+    assert descent.errors() == [(None, None)] and descent.model().users.count() == 0
 
 
 def test_leaderboard_and_slices(spark):
     rows = [(20, 10, 0.005, 0.02, 0, 0.8, 0.6), (20, 10, 0.005, 0.02, 1, 1.0, 0.6),
             (50, 10, 0.005, 0.02, 0, 0.7, 0.7), (50, 10, 0.005, 0.02, 1, 0.7, 0.7),
             (20, 20, 0.005, 0.02, 0, 0.9, 0.5), (20, 20, 0.005, 0.02, 1, 0.9, 0.5)]
-    per_fold = spark.createDataFrame(rows, "n_factors int, n_epochs int, lr_all double, reg_all double, fold int, "
-                                           "rmse double, mae double")
+    per_fold = spark.createDataFrame(rows, tuning.PER_FOLD)
     board = tuning.grid_leaderboard(per_fold, 2).orderBy("pos").collect()
     assert [(r.pos, r.n_factors, r.n_epochs) for r in board] == [(1, 50, 10), (2, 20, 10)]
     assert [r.std_rmse for r in board] == pytest.approx([0.0, 0.1])
