@@ -63,6 +63,18 @@ def event_time(ts: str | Column) -> Column:
     return F.timestamp_seconds(_col(ts))
 
 
+# Epoch seconds of the first and the last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def utc_time(ts: str | Column) -> Column:
+    """Date and time in UTC of epoch seconds, whatever the session's zone; null outside the years 1 to 9999."""
+    t = _col(ts)
+    whole_days = F.floor(t / F.lit(86400)).cast("int")
+    since = F.make_dt_interval(whole_days, F.lit(0), F.lit(0), F.pmod(t, F.lit(86400)).cast("decimal(18,6)"))
+    return F.when(t.between(FIRST_SECOND, LAST_SECOND), F.lit("1970-01-01").cast("timestamp_ntz") + since)
+
+
 def epoch_day_floor(ts: str | Column) -> Column:
     """Calendar day (UTC) of epoch seconds, flooring so that -1 is 1969-12-31."""
     return F.date_from_unix_date(F.floor(_col(ts) / F.lit(86400.0)).cast("int"))

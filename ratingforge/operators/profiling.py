@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ratingforge.functions.columns import (SCALE_MAX, SCALE_MIN, clean_title, genre_list,
                                           rating_date, release_year, short_text, stars,
-                                          year_month)
+                                          utc_time, year_month)
 from ratingforge.operators.catalogue import genre_tokens
 from ratingforge.operators.common import exact_mean_2dp, scalar, top_k
 from ratingforge.session import cut_lineage
@@ -465,3 +465,18 @@ def movie_cards(cat: DataFrame, valid: DataFrame, links: DataFrame,
                     genre_list("genres", 3).alias("genre_list"),
                     stars("_mean").alias("stars"),
                     short_text("overview").alias("short_overview")))
+
+
+def user_genre_profile(valid: DataFrame, cat: DataFrame) -> DataFrame:
+    """Per user and genre with a rating: number, percent of the user's ratings and mean (2 dp), and last time (UTC).
+
+    A movie counts for each of its genres, so the percentages of a user may add up to more than
+    100. The time is null outside the years 1 to 9999.
+    """
+    totals = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    per_genre = valid.join(genre_tokens(cat), "movie_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), exact_mean_2dp().alias("avg_rating"), F.max("ts").alias("last"))
+    return per_genre.join(totals, "user_id").select(
+        "user_id", "genre", "n_ratings",
+        F.round(F.lit(100.0) * F.col("n_ratings") / F.col("total"), 2).alias("pct_ratings"), "avg_rating",
+        utc_time("last").alias("last_rated_at"))

@@ -181,12 +181,12 @@ def top_n(model: FactorModel, users: DataFrame, candidates: DataFrame, n: int =
 
 
 def top_n_by_group(model: FactorModel, users: DataFrame, candidates: DataFrame, n: int,
-                   group_col: str) -> DataFrame:
+                   group_col: str, exclude_col: str | None = None) -> DataFrame:
     """Top ``n`` per (user, group) where each group has its own candidate list.
 
-    ``users`` and ``candidates`` both carry ``group_col``.
+    ``users`` and ``candidates`` both carry ``group_col``; ``exclude_col`` as for ``top_n``.
     """
-    short = _shortlist(model, users, candidates, n, group_col, None)
+    short = _shortlist(model, users, candidates, n, group_col, exclude_col)
     return rank_shortlist(short, n, ("user_id", "group")) \
         .select("user_id", F.col("group").alias(group_col), "pos", "movie_id", "predicted_rating")
 

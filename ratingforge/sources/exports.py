@@ -193,3 +193,31 @@ def conversion_status(spark: SparkSession, src: str, dst: str) -> DataFrame:
     pct = round(100.0 * n_conv / n_source, 1) if n_source else None
     return spark.createDataFrame([(n_source, n_conv, pct)],
                                  "n_source bigint, n_converted bigint, percent_done double")
+
+
+def reconcile(fact: DataFrame, copy: DataFrame) -> DataFrame:
+    """The ratings in which an exported copy differs from the fact table, one row per (user_id, movie_id).
+
+    ``problem`` is 'missing' (not in the copy), 'extra' (only there), 'repeated' (there more than once)
+    or 'changed' (another rating or ts); the fact table holds every pair once. ``n_copies`` counts the pair's rows in the copy. Both tables go
+    through one grouping, so neither is sorted or held in memory; an intact copy gives no rows.
+    """
+    both = fact.select("user_id", "movie_id", "rating", "ts", F.lit(True).alias("in_fact")) \
+        .unionByName(copy.select("user_id", "movie_id", "rating", "ts", F.lit(False).alias("in_fact")))
+    ours, theirs = F.col("in_fact"), ~F.col("in_fact")
+
+    def row_of(side):
+        return F.max(F.when(side, F.struct("rating", "ts")))
+
+    pairs = both.groupBy("user_id", "movie_id").agg(F.count_if(ours).alias("n_fact"), F.count_if(theirs).alias("n_copies"),
+                                                    row_of(ours).alias("fact"), row_of(theirs).alias("copy"))
+    problem = F.when(F.col("n_copies") == 0, "missing").when(F.col("n_fact") == 0, "extra") \
+        .when(F.col("n_copies") > F.col("n_fact"), "repeated").when(~F.col("fact").eqNullSafe(F.col("copy")), "changed")
+    return pairs.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        "user_id", "movie_id", "problem", "n_copies", F.col("fact.rating").alias("fact_rating"),
+        F.col("copy.rating").alias("copy_rating"))
+
+
+def problem_counts(differences: DataFrame) -> DataFrame:
+    """Number of rows per problem that ``reconcile`` found."""
+    return differences.groupBy("problem").agg(F.count(F.lit(1)).alias("n_pairs"))
