@@ -2,15 +2,20 @@
 
 The vectors are dealt out to lists around centroids. The centroids come from halving a
 sample again and again at the median, so that the lists are about equally full, and then
-move to the middle of what is nearest to them. A vector near a border goes to several
-lists. A search finds the nearest centroids, for few of them by walking a graph of
-neighbouring centroids, and compares the query with all vectors of their lists. How many
-lists that takes depends on the data: some of the queries are first compared with every
-vector, and the searches look into as many lists as those need to find their neighbours.
+move to the middle of what is nearest to them. A vector near a border goes to several lists.
+
+A search walks a graph of neighbouring centroids, from a few starts towards the query, and
+looks into all lists whose centroid is at most some ratio farther than the nearest few. So a query
+in the middle of a cluster searches few lists, and one between clusters many. The ratio is
+measured in each run: some of the queries are first compared with every vector, and the ratio
+is large enough for those to find their neighbours.
 """
 
 from __future__ import annotations
 
+import heapq
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,18 +26,24 @@ from pyspark.sql import functions as F
 
 from ratingforge.llm.storage import read_table, stored
 
-#: Bound of the sample that the centroids are learned from, and of the number of lists.
-SAMPLE_VECTORS, MOST_LISTS = 20000, 4096
-#: Vectors that a list is meant to hold; a fuller one is compared in parts of PART_ROWS.
-LIST_ROWS, PART_ROWS = 250, 10000
+#: The centroids are learned from so many vectors at least, or from so many for each list.
+SAMPLE_VECTORS = 20_000
+#: Lists for each square root of the number of vectors, and sampled vectors that a centroid is learned from.
+LISTS_PER_ROOT, SAMPLED_PER_LIST = 1.0, 20
+#: Rows of a list, and queries that search it, that are compared in one task; more of either go to several tasks.
+PART_ROWS, PART_QUERIES = 10_000, 5_000
 #: A vector is in all lists, up to COPIES, whose centroid is at most this times as far as the nearest.
 BORDER, COPIES = 1.15, 4
 #: Share of the true neighbours that the searched lists must hold, measured on so many of the queries.
 RECALL, TRIALS = 0.99, 400
 #: Times that the centroids move.
 ROUNDS = 8
-#: Neighbours of a centroid in the graph, and centroids that a walk starts from.
-DEGREE, STARTS = 16, 32
+#: Near neighbours of a centroid in the graph, links to any others, and centroids that a walk starts from.
+DEGREE, LONG_LINKS, STARTS = 16, 4, 8
+#: Nearest centroids whose mean distance the others are compared with; the nearest alone varies too much.
+NEAREST = 8
+#: Distances worked out at once.
+CELLS = 4_000_000
 #: Rounding error below which two scores are worked out again before they are ranked.
 CLOSE = 1e-9
 
@@ -57,56 +68,73 @@ class CentroidGraph:
     @staticmethod
     def learn(sample: np.ndarray, lists: int) -> CentroidGraph:
         """Halve the sample, each time along the line between two far points, into ``lists`` parts."""
-        parts = [sample]
-        while len(parts) < lists:
-            parts.sort(key=len)
-            part = parts.pop()
-            if len(part) < 2:
-                parts.append(part)
-                break
+        number = itertools.count()  # tells parts of equal size apart
+        parts = [(-len(sample), next(number), sample)]
+        while len(parts) < lists and len(parts[0][2]) > 1:
+            part = heapq.heappop(parts)[2]
             a = part[(part @ part[0]).argmin()]
             along = part @ (part[(part @ a).argmin()] - a)
             order = np.argsort(along, kind="stable")
-            parts += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
-        centroids = np.unique(np.stack([p.mean(0) for p in parts]), axis=0)
+            for half in (order[:len(part) // 2], order[len(part) // 2:]):
+                heapq.heappush(parts, (-len(half), next(number), part[half]))
+        centroids = np.unique(np.stack([part.mean(0) for _, _, part in parts]), axis=0)
         for _ in range(ROUNDS):
-            nearest = CentroidGraph(centroids, centroids).all_nearest(sample, 1)[0][:, 0]
-            sums = np.zeros_like(centroids)
-            np.add.at(sums, nearest, sample)
-            counts = np.bincount(nearest, minlength=len(centroids))[:, None]
-            centroids = np.where(counts, sums / np.maximum(counts, 1), centroids)
-        neighbours = np.argsort(-(centroids @ centroids.T - (centroids ** 2).sum(1) / 2), axis=1, kind="stable")
-        return CentroidGraph(centroids, neighbours[:, :DEGREE + 1])
-
-    def all_nearest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` nearest of all centroids to each vector, nearest first, and their distances."""
-        squares = (self.centroids ** 2).sum(1) - 2 * vectors @ self.centroids.T
-        found = np.argsort(squares, axis=1, kind="stable")[:, :count]
-        return found, np.sqrt(np.maximum(1 + np.take_along_axis(squares, found, 1), 0))
-
-    def nearest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """About the ``count`` nearest centroids of each vector, nearest first, and their distances.
-
-        Of the centroids found so far the best stay, and their neighbours are looked at,
-        until that changes nothing any more. For more than STARTS, comparing all is cheaper.
+            graph, sums, counts = CentroidGraph(centroids, centroids), np.zeros_like(centroids), np.zeros(len(centroids))
+            for part in graph.batches(sample):
+                nearest = graph.distances(part).argmin(1)
+                np.add.at(sums, nearest, part)
+                counts += np.bincount(nearest, minlength=len(centroids))
+            centroids = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centroids)
+        near = [np.argsort((centroids ** 2).sum(1) - 2 * part @ centroids.T, axis=1, kind="stable")[:, :DEGREE + 1]
+                for part in graph.batches(centroids)]
+        links = np.random.default_rng(0).integers(len(centroids), size=(len(centroids), LONG_LINKS))
+        links[:, 0] = (np.arange(len(centroids)) + 1) % len(centroids)  # a ring, so that every centroid can be reached
+        return CentroidGraph(centroids, np.concatenate([np.concatenate(near), links], axis=1))
+
+    def batches(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """Parts so small that their distances to all centroids can be held."""
+        size = max(1, CELLS // len(self.centroids))
+        return (vectors[at:at + size] for at in range(0, len(vectors), size))
+
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """From each vector, of length 1, to every centroid."""
+        return np.sqrt(np.maximum(1 + (self.centroids ** 2).sum(1) - 2 * vectors @ self.centroids.T, 0))
+
+    def walk(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
+        """Distances to the centroids that a walk from each vector comes by; infinite for all others.
+
+        A walk goes from the nearest centroid found so far to its neighbours until none is nearer,
+        then from every centroid that is ``chosen`` to its neighbours until there are no more.
         """
-        if count > STARTS:
-            return self.all_nearest(vectors, count)
-        k, n = len(self.centroids), len(vectors)
-        count = min(count, k)
-        width = max(count, min(k, STARTS))
-        found = np.tile(np.linspace(0, k - 1, width).round().astype(int), (n, 1))
-        half_norms = (self.centroids ** 2).sum(1) / 2
-        while True:
-            seen = np.sort(np.concatenate([found, self.neighbours[found].reshape(n, -1)], axis=1), axis=1)
-            score = np.einsum("nd,ncd->nc", vectors, self.centroids[seen]) - half_norms[seen]
-            score[:, 1:][seen[:, 1:] == seen[:, :-1]] = -np.inf
-            best = np.argsort(-score, axis=1, kind="stable")[:, :width]
-            after = np.take_along_axis(seen, best, 1)
-            if (after == found).all():
-                squares = 1 - 2 * np.take_along_axis(score, best, 1)
-                return found[:, :count], np.sqrt(np.maximum(squares, 0))[:, :count]
-            found = after
+        far = np.full((len(vectors), len(self.centroids)), np.inf)
+        starts = np.unique(np.linspace(0, len(self.centroids) - 1, STARTS).round().astype(int))
+        squares, left, found = (self.centroids ** 2).sum(1), np.zeros(far.shape, bool), np.zeros(far.shape, bool)
+        found[:, starts] = True
+        while found.any():
+            row, at = np.nonzero(found)
+            for part in range(0, len(row), CELLS // 20):
+                r, c = row[part:part + CELLS // 20], at[part:part + CELLS // 20]
+                near = 1 + squares[c] - 2 * np.einsum("ij,ij->i", vectors[r], self.centroids[c])
+                far[r, c] = np.sqrt(np.maximum(near, 0))
+            nearest = far == far.min(axis=1, keepdims=True)
+            arrived = (left | ~nearest).all(axis=1, keepdims=True)
+            row, at = np.nonzero(np.where(arrived, chosen(far, ratio), nearest) & ~left)
+            left[row, at] = True
+            found = np.zeros(far.shape, bool)
+            found[np.repeat(row, self.neighbours.shape[1]), self.neighbours[at].ravel()] = True
+            found &= np.isinf(far)
+        return far
+
+
+def near_distance(far: np.ndarray) -> np.ndarray:
+    """The mean distance of the NEAREST nearest centroids."""
+    count = min(NEAREST, far.shape[1])
+    return np.maximum(np.partition(far, count - 1, axis=1)[:, :count].mean(axis=1, keepdims=True), CLOSE)
+
+
+def chosen(far: np.ndarray, ratio: float) -> np.ndarray:
+    """Marks the lists to search: those at most ``ratio`` times as far as the nearest few are."""
+    return far <= ratio * near_distance(far)
 
 
 def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
@@ -123,18 +151,21 @@ def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
                 yield query_id, ids[near[i]], exact[i]
 
 
-def lists_to_search(graph: CentroidGraph, trials: np.ndarray, homes: list[tuple[int, set[int]]]) -> int:
-    """The number of nearest lists in which searches find the RECALL share of neighbours.
+def ratio_to_search(graph: CentroidGraph, trials: np.ndarray, homes: list[tuple[int, list[int]]]) -> float:
+    """The distance ratio with which searches find the RECALL share of neighbours.
 
     ``homes`` has, for each true neighbour of a trial, the trial's row and the lists that hold the neighbour.
     """
-    count = 1
-    while count < len(graph.centroids):
-        searched = [set(lists) for lists in graph.nearest(trials, count)[0].tolist()]
-        if sum(not searched[row].isdisjoint(lists) for row, lists in homes) >= RECALL * len(homes):
-            break
-        count += count // 8 + 1
-    return min(count, len(graph.centroids))
+    far = np.concatenate([graph.distances(part) for part in graph.batches(trials)])
+    nearest = near_distance(far)[:, 0]
+    needed = sorted(far[row, lists].min() / nearest[row] for row, lists in homes)
+    ratio = max(1.0, needed[math.ceil(RECALL * len(needed)) - 1]) if needed else 1.0
+    while True:
+        # A walk may miss lists that are near enough, so what counts is what walks find.
+        searched = np.concatenate([chosen(graph.walk(part, ratio), ratio) for part in graph.batches(trials)])
+        if searched.all() or sum(searched[row, lists].any() for row, lists in homes) >= RECALL * len(homes):
+            return ratio
+        ratio *= 1.05 if ratio < 4 else 2
 
 
 def true_neighbours(rows: DataFrame, trials: np.ndarray, trial_ids: np.ndarray, k: int) -> DataFrame:
@@ -171,28 +202,31 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("embedding") == lengths[0]["n"])
     total = lengths[0]["count"]
-    share = int(min(1, SAMPLE_VECTORS / total) * 2**32)
+    lists = math.ceil(LISTS_PER_ROOT * math.sqrt(total))
+    sampled = max(SAMPLE_VECTORS, SAMPLED_PER_LIST * lists)
+    share = int(min(1, sampled / total) * 2**32)
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(2**32)) < share) \
-        .select("vec_id", "embedding").limit(2 * SAMPLE_VECTORS).toPandas()
+        .select("vec_id", "embedding").limit(2 * sampled).toPandas()
     sample = (sample if len(sample) else rows.limit(1).toPandas()).sort_values("vec_id", kind="stable")
-    graph = CentroidGraph.learn(directions(sample["embedding"]), min(MOST_LISTS, -(-total // LIST_ROWS)))
+    graph = CentroidGraph.learn(directions(sample["embedding"]), lists)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                lists, far = graph.all_nearest(directions(part["embedding"]), COPIES)
-                row, nth = np.nonzero(far <= BORDER * far[:, :1] + CLOSE)
-                yield part.iloc[row].assign(list=lists[row, nth])
+            size = max(1, CELLS // len(graph.centroids))
+            for at in range(0, len(batch), size):
+                part = batch.iloc[at:at + size]
+                far = graph.distances(directions(part["embedding"]))
+                kept = np.sort(far, axis=1)[:, :COPIES]
+                row, home = np.nonzero((far <= BORDER * kept[:, :1] + CLOSE) & (far <= kept[:, -1:]))
+                yield part.iloc[row].assign(list=home)
 
     kind = dict(rows.dtypes)["embedding"]
     posted = stored(rows.select("vec_id", "embedding")
                     .mapInPandas(deal, f"vec_id long, embedding {kind}, list int"), "postings")
-    # The number of lists is bounded, so their sizes are too.
+    # There are about as many lists as the square root of the number of vectors.
     sizes = np.zeros(len(graph.centroids), np.int64)
     for row in posted.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
-    parts = np.maximum(1, -(-sizes // PART_ROWS))
 
     trials = rows.where("asks").select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS) \
         .toPandas().drop_duplicates("vec_id")
@@ -202,30 +236,33 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
     near = true_neighbours(rows, tried, trials["vec_id"].to_numpy(), k)
     homes = posted.select("vec_id", "list").join(F.broadcast(near), "vec_id") \
         .groupBy("query_id", "vec_id").agg(F.collect_set("list").alias("lists")).collect()
-    probes = lists_to_search(graph, tried, [(row_of[r["query_id"]], set(r["lists"])) for r in homes])
+    ratio = ratio_to_search(graph, tried, [(row_of[r["query_id"]], r["lists"]) for r in homes])
     enough = (k + 1) * COPIES  # vectors in the searched lists, so that k others must be among them
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                asked, count = directions(part["embedding"]), probes
-                lists = graph.nearest(asked, count)[0]
-                while count < len(sizes) and (sizes[lists].sum(axis=1) < enough).any():
-                    count *= 2
-                    lists = graph.nearest(asked, count)[0]
-                held = np.cumsum(sizes[lists], axis=1) - sizes[lists]
-                row, nth = np.nonzero((np.arange(lists.shape[1]) < probes) | (held < enough))
-                each = parts[lists[row, nth]]
-                found = part.iloc[np.repeat(row, each)].assign(list=np.repeat(lists[row, nth], each))
-                yield found.assign(part=np.concatenate([np.arange(n) for n in each] or [[]]).astype(int))
-
-    asking = rows.where("asks").select("vec_id", "embedding").dropDuplicates(["vec_id"]) \
-        .mapInPandas(probe, f"vec_id long, embedding {kind}, list int, part int")
-
-    # Only lists that are fuller than PART_ROWS, because of many copies, have several parts.
-    several = F.array(*[F.lit(int(n)) for n in parts])[F.col("list")]
-    held = posted.select("vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), several).cast("int").alias("part"))
+            size = max(1, CELLS // len(graph.centroids))
+            for at in range(0, len(batch), size):
+                part = batch.iloc[at:at + size]
+                asked = directions(part["embedding"])
+                searched = chosen(graph.walk(asked, ratio), ratio)
+                for row in np.flatnonzero(searched @ sizes < enough):
+                    order = graph.distances(asked[row:row + 1])[0].argsort(kind="stable")
+                    searched[row, order[np.cumsum(sizes[order]) - sizes[order] < enough]] = True
+                row, home = np.nonzero(searched & (sizes > 0))
+                yield part.iloc[row].assign(list=home)
+
+    asking = stored(rows.where("asks").select("vec_id", "embedding").dropDuplicates(["vec_id"])
+                    .mapInPandas(probe, f"vec_id long, embedding {kind}, list int"), "searches")
+
+    # A list that many vectors or many queries share is compared in parts, each part of one with each of the other.
+    parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("row_parts")) \
+        .join(asking.groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("query_parts")), "list")
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        return df.join(parts, "list").select(
+            "vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)).groupBy("list", "row_parts", "query_parts")
 
     def compare(asked: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         names = ["query_id", "vec_id", "score"]
@@ -235,7 +272,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
         return pd.DataFrame(nearest_rows(directions(asked["embedding"]), asked["vec_id"].to_numpy(),
                                          directions(listed["embedding"]), listed["vec_id"].to_numpy(), k), columns=names)
 
-    found = asking.groupBy("list", "part").cogroup(held.groupBy("list", "part")) \
+    found = dealt(asking, "query_parts", "row_parts").cogroup(dealt(posted, "row_parts", "query_parts")) \
         .applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) \

@@ -44,22 +44,37 @@ def test_recall_over_a_whole_table(spark, sf01):
 
 
 def test_recall_with_many_lists_and_no_clusters(spark, monkeypatch):
-    monkeypatch.setattr(posting_lists, "LIST_ROWS", 8)
-    counts, measure = [], posting_lists.lists_to_search
-    monkeypatch.setattr(posting_lists, "lists_to_search", lambda *a: counts.append(measure(*a)) or counts[-1])
+    monkeypatch.setattr(posting_lists, "LISTS_PER_ROOT", 12.0)
+    seen, measure = [], posting_lists.ratio_to_search
+    monkeypatch.setattr(posting_lists, "ratio_to_search", lambda *a: seen.append((a, measure(*a))) or seen[0][1])
     vectors = dict(enumerate(np.random.default_rng(5).normal(size=(10000, 24)).tolist()))
     found = lists(nearest_neighbours(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"),
                                      F.col("vec_id") % 50 == 0).collect())
     want = brute_force(vectors, [i for i in vectors if i % 50 == 0], 5)
     hits = [len({i for i, _ in found[q]} & {i for i, _ in want[q]}) / 5 for q in want]
     assert np.mean(hits) >= 0.98
-    assert counts[0] < 0.2 * 10000 / 8  # far from all lists
+    (graph, trials, _), ratio = seen[0]
+    counts = posting_lists.chosen(graph.walk(trials, ratio), ratio).sum(1)
+    assert len(graph.centroids) > 1000 and counts.mean() < 0.2 * len(graph.centroids)  # far from all lists
+    assert counts.min() < 0.5 * counts.max()  # each query has its own number of lists
 
 
-@pytest.mark.parametrize("part_rows", [10000, 60])
-def test_many_copies_rank_by_id(spark, monkeypatch, part_rows):
-    monkeypatch.setattr(posting_lists, "LIST_ROWS", 50)
+def test_a_walk_among_clusters_comes_by_few_centroids():
+    rng = np.random.default_rng(6)
+    middles = rng.normal(size=(400, 32))
+    points = np.repeat(middles, 30, axis=0) + 0.2 * rng.normal(size=(12000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = CentroidGraph.learn(points, 800)
+    far, exact = graph.walk(points[::40], 1.1), graph.distances(points[::40])
+    assert np.isfinite(far).mean() < 0.25
+    assert (np.abs(far.min(1) - exact.min(1)) < 1e-9).mean() > 0.8
+    assert np.allclose(far[np.isfinite(far)], exact[np.isfinite(far)], atol=1e-7)
+
+
+@pytest.mark.parametrize("part_rows,part_queries", [(10000, 5000), (60, 3)])
+def test_many_copies_rank_by_id(spark, monkeypatch, part_rows, part_queries):
     monkeypatch.setattr(posting_lists, "PART_ROWS", part_rows)
+    monkeypatch.setattr(posting_lists, "PART_QUERIES", part_queries)
     rng = np.random.default_rng(2)
     copy = rng.normal(size=8).tolist()
     vectors = {i: copy if i % 3 == 0 else rng.normal(size=8).tolist() for i in range(1200)}
@@ -71,18 +86,6 @@ def test_many_copies_rank_by_id(spark, monkeypatch, part_rows):
         {q: [i for i, _ in x] for q, x in want.items()}
 
 
-def test_graph_walk_finds_the_nearest_centroids():
-    rng = np.random.default_rng(3)
-    points = rng.normal(size=(4000, 16))
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    graph = CentroidGraph.learn(points, 200)
-    assert len(graph.centroids) == 200
-    found, far = graph.nearest(points[:300], 4)
-    exact = np.linalg.norm(points[:300, None] - graph.centroids, axis=2)
-    assert np.allclose(np.take_along_axis(exact, found, 1), far, atol=1e-6)
-    assert (found[:, 0] == exact.argmin(1)).mean() > 0.95
-
-
 def test_vectors_without_direction_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [nan, 1.0]),
