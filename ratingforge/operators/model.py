@@ -8,6 +8,7 @@ unrolled sum of products, which stays inside generated code.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -281,13 +282,15 @@ def als_input(train: DataFrame, mu: float, users: DataFrame, items: DataFrame) -
     return AlsInput(mu, users, items, cut_lineage(data), uidx, iidx)
 
 
-#: Ratings per block. Blocks exchange factors pairwise, so small fits are fastest in one.
-ALS_BLOCK_ROWS = 50_000
-
-
 def als_blocks(df: DataFrame) -> int:
-    """User and item block count, by the number of ratings."""
-    return max(1, -(-df.count() // ALS_BLOCK_ROWS))
+    """User and item block count: one per core, within bounds that grow with the square root of the ratings.
+
+    Every pair of blocks exchanges factors in each iteration, so the square of the count stays
+    400 times below the number of ratings; and with few cores blocks must not become too large.
+    """
+    root = math.sqrt(df.count())
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(root / 100), min(cores, int(root / 20)))
 
 
 def fit_als(prepared: AlsInput, rank: int = 100, max_iter: int = 20, reg: float = 0.02,

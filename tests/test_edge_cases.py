@@ -264,3 +264,21 @@ def test_many_best_scores_leave_a_short_list(spark):
     model = _model(spark, users, items)
     found = rec.top_n(model, spark.range(3).toDF("user_id"), spark.range(200).toDF("movie_id"), 4).collect()
     assert sorted((r.user_id, r.pos, r.movie_id) for r in found) == [(u, p + 1, p) for u in range(3) for p in range(4)]
+
+
+def test_als_blocks_stay_few_for_their_ratings(spark):
+    cores = spark.sparkContext.defaultParallelism
+    counts = {n: mdl.als_blocks(spark.range(n)) for n in (0, 1, 399, 1_600, 10_000_000)}
+    assert counts == {0: 1, 1: 1, 399: 1, 1_600: min(cores, 2), 10_000_000: max(32, min(cores, 158))}
+
+
+def test_als_with_ids_beyond_32_bits(spark):
+    """Made-up ratings; the same fit must come out whatever the ids are."""
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(8)]
+    far = 2 ** 40
+    small, large = (spark.createDataFrame([(u + shift, m - shift, r) for u, m, r in rows], "user_id long, movie_id long, rating double")
+                    for shift in (0, far))
+    found = [mdl.evaluate(mdl.train_model(df, rank=4, max_iter=5), df).first() for df in (small, large)]
+    assert abs(found[0]["rmse"] - found[1]["rmse"]) < 0.05
+    users = mdl.train_model(large, rank=4, max_iter=2).users
+    assert {r.user_id for r in users.collect()} == {u + far for u in range(12)}
