@@ -168,15 +168,18 @@ def language_of(network: ByteNetwork | None) -> Callable[[str], Column]:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has letters, so that it can be in a language.
+    """The rows of ``docs`` whose text has letters, so that it can be in a language; a missing ``lang`` is filled in.
 
     The languages are learned from the rows' own labels. A text in another one counts as
-    the most similar of them and stays; without labels, the letters alone decide.
+    the most similar of them and stays; without labels, the letters alone decide and
+    ``lang`` stays as it is.
     """
     network = learn_languages(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(network)("text")["lang_pred"] != UNKNOWN)
+    found = docs.select(F.struct("*").alias("row"), language_of(network)("text")["lang_pred"].alias("found")) \
+        .where(F.col("found") != UNKNOWN)
+    return found.select(*[F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,19 @@ def test_network_reads_every_window():
     assert net.predict(language.text_windows("aa bbb " * 60)).argmax(1).tolist() == [0, 0]
 
 
+def test_network_equals_plain_loops():
+    windows = language.text_windows("Grüße an alle, " * 20 + "and some more")
+    net = language.fit_network(windows, ["a", "z"])
+    for window, found in zip(windows, net.predict(windows)):
+        after = [*window, *[0] * (language.WIDTHS[-1] - 1)]
+        strongest = [max(sum(float(net.vectors[after[at + i], j] * net.filters[i * language.VECTOR + j, f])
+                             for i in range(language.WIDTHS[f // language.FILTERS]) for j in range(language.VECTOR))
+                         for at in range(language.WINDOW)) for f in range(net.filters.shape[1])]
+        active = [max(r + t, 0) for r, t in zip(strongest, net.thresholds)]
+        scores = [np.exp(sum(a * w for a, w in zip(active, net.weights[:, k])) + net.offsets[k]) for k in range(2)]
+        assert found == pytest.approx([x / sum(scores) for x in scores], abs=1e-4)
+
+
 def test_odd_texts_and_labels(spark, make_docs, odd_texts):
     docs = make_docs([*enumerate(odd_texts), (None, "abc"), (3, "\n\n")])
     assert language.learn_languages(docs) is None
