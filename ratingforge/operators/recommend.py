@@ -105,7 +105,7 @@ def _kernel(mu: float, rank: int, n: int, bc):
                     keep &= ~best | (np.cumsum(best, axis=1) <= n)
                     rows, cols = np.nonzero(keep)
                     # The few left are summed in the order of ``dot``, as rounding depends on it.
-                    d = p[rows, 0] * q[cols, 0]
+                    d = p[rows, 0] * q[cols, 0] if rank else 0.0
                     for k in range(1, rank):
                         d += p[rows, k] * q[cols, k]
                     exact = np.clip((mu + bu)[rows] + bi[cols] + d, SCALE_MIN, SCALE_MAX)

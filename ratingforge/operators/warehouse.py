@@ -172,25 +172,36 @@ RULES = ("rating_not_null", "rating_range", "user_not_null", "movie_not_null", "
 TITLE_MAX_CHARS = 255
 
 
-def constraint_violations(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFrame:
+def tagged_ratings(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFrame:
+    """Every raw rating row with ``known`` (its movie is in the catalogue) and the first ``reason``
+    to reject it: missing_field, bad_rating or unknown_movie; null for a row that can be loaded."""
+    r = F.col("rating")
+    reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull() | r.isNull(), F.lit("missing_field"))
+              .when(~is_valid_rating(r), F.lit("bad_rating")).when(~F.col("known"), F.lit("unknown_movie")))
+    ids = catalogue_ids(movies_raw).withColumn("_known", F.lit(True))
+    return ratings_raw.select("user_id", "movie_id", "rating", "ts").join(ids, "movie_id", "left") \
+        .withColumn("known", F.col("_known").isNotNull()).drop("_known").withColumn("reason", reason)
+
+
+def constraint_violations(tagged: DataFrame, movies_raw: DataFrame) -> DataFrame:
     """Rows of the raw inputs that would break each warehouse rule, one row per rule.
+    ``tagged`` holds the ratings, see ``tagged_ratings``.
 
     Every count is a single aggregate; the foreign-key count is an anti-join on
     the distinct catalogue ids; uniqueness counts rows beyond the first per key.
     ``load_ok`` is true only when every count is zero.
     """
-    spark = ratings_raw.sparkSession
+    spark = tagged.sparkSession
     r = F.col("rating")
-    ids = catalogue_ids(movies_raw).withColumn("_known", F.lit(True))
-    base = ratings_raw.join(ids, "movie_id", "left").agg(
+    base = tagged.agg(
         F.count_if(r.isNull()).alias("rating_not_null"),
         F.count_if(r.isNotNull() & (F.isnan(r) | (r < 0.5) | (r > 5.0))).alias("rating_range"),
         F.count_if(F.col("user_id").isNull()).alias("user_not_null"),
         F.count_if(F.col("movie_id").isNull()).alias("movie_not_null"),
-        F.count_if(F.col("movie_id").isNotNull() & F.col("_known").isNull()).alias("movie_fk")
+        F.count_if(F.col("movie_id").isNotNull() & ~F.col("known")).alias("movie_fk")
     ).first()
     fk = base["movie_fk"]
-    pairs = ratings_raw.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
+    pairs = tagged.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
         .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n")) \
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
     movies = movies_raw.agg(
@@ -209,14 +220,6 @@ def constraint_violations(ratings_raw: DataFrame, movies_raw: DataFrame) -> Data
                                  "rule string, violations bigint, load_ok boolean")
 
 
-def rejected_ratings(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFrame:
-    """Raw rating rows the load rejects, with the first failing reason."""
-    r = F.col("rating")
-    reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull() | r.isNull(),
-                     F.lit("missing_field"))
-              .when(F.isnan(r) | (r < 0.5) | (r > 5.0), F.lit("bad_rating")))
-    ids = catalogue_ids(movies_raw).withColumn("_known", F.lit(True))
-    tagged = ratings_raw.join(ids, "movie_id", "left").withColumn(
-        "reason", F.coalesce(reason, F.when(F.col("_known").isNull(), F.lit("unknown_movie"))))
-    return tagged.where(F.col("reason").isNotNull()).select(
-        "user_id", "movie_id", "rating", "ts", "reason")
+def rejected_ratings(tagged: DataFrame) -> DataFrame:
+    """The rating rows that the load rejects, with the first failing reason."""
+    return tagged.where(F.col("reason").isNotNull()).select("user_id", "movie_id", "rating", "ts", "reason")

@@ -78,26 +78,28 @@ def load_star_schema(ratings_raw: DataFrame, movies_raw: DataFrame, out_dir: str
     """Load the raw ratings and movies into ``dim_movies``, ``dim_users`` and
     ``fact_ratings`` Parquet tables under ``out_dir``.
 
-    Rule violations are counted first and reported; rejected rating rows go to
-    ``rejected_ratings`` with a reason. The job stops before writing anything
+    The raw ratings are read once and stored as ``tagged_ratings``, each row with the reason
+    to reject it, if any; all other tables come from there. Rule violations are counted and
+    reported; rejected rows go to ``rejected_ratings``. The job stops before writing anything
     when the movie dimension cannot be built (a first line without a title).
     Each table is written once and read back, so later steps do not recompute it.
     """
     spark = ratings_raw.sparkSession
     loaded_at = loaded_at or dt.datetime.now()
-    violations = wh.constraint_violations(ratings_raw, movies_raw)
     cat = wh.catalogue(movies_raw)
     if cat.where(F.col("title").isNull()).limit(1).count():
         raise ValueError("movie dimension cannot be built: a movie's first line has no title")
     paths = {name: os.path.join(out_dir, name) for name in
-             ("dim_movies", "dim_users", "fact_ratings", "rejected_ratings")}
+             ("dim_movies", "dim_users", "fact_ratings", "rejected_ratings", "tagged_ratings")}
+    wh.tagged_ratings(ratings_raw, movies_raw).write.mode("errorifexists").parquet(paths["tagged_ratings"])
+    tagged = spark.read.parquet(paths["tagged_ratings"])
+    violations = wh.constraint_violations(tagged, movies_raw)
     wh.build_dim_movies(movies_raw, loaded_at).write.mode("errorifexists").parquet(paths["dim_movies"])
-    wh.build_dim_users(ratings_raw, loaded_at).write.mode("errorifexists").parquet(paths["dim_users"])
+    wh.build_dim_users(tagged, loaded_at).write.mode("errorifexists").parquet(paths["dim_users"])
     dim_movies = spark.read.parquet(paths["dim_movies"])
     dim_users = spark.read.parquet(paths["dim_users"])
-    wh.rejected_ratings(ratings_raw, movies_raw).write.mode("errorifexists") \
-        .parquet(paths["rejected_ratings"])
-    staged = wh.valid_ratings(ratings_raw, movies_raw)
+    wh.rejected_ratings(tagged).write.mode("errorifexists").parquet(paths["rejected_ratings"])
+    staged = wh.keep_last_rating(tagged.where(F.col("reason").isNull()))
     wh.build_fact_ratings(staged, dim_users, dim_movies).write.mode("errorifexists") \
         .parquet(paths["fact_ratings"])
     fact = spark.read.parquet(paths["fact_ratings"])
@@ -178,7 +180,7 @@ def incremental_load(existing_dir: str, ratings_batch: DataFrame, movies_batch:
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each warehouse rule in the raw inputs before loading."""
     t = RawTables(spark, folder)
-    return wh.constraint_violations(t.ratings_raw, t.movies_raw)
+    return wh.constraint_violations(wh.tagged_ratings(t.ratings_raw, t.movies_raw), t.movies_raw)
 
 
 CONSTRAINT_VIOLATIONS_SQL = """

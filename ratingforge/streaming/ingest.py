@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingforge.operators.keys import with_dense_index
+from ratingforge.sources.files import file_status
 from ratingforge.streaming.events import decode_rating_events, validate_rating_events
 
 
@@ -34,10 +34,8 @@ def _batch_path(out_dir: str, table: str, batch_id: int) -> str:
 
 def _read_batches(spark, out_dir: str, table: str) -> DataFrame | None:
     """All ``batch_id=N`` folders of ``table`` written so far, or None before the first."""
-    try:
-        return spark.read.parquet(os.path.join(out_dir, table))
-    except AnalysisException:
-        return None
+    path = os.path.join(out_dir, table)
+    return spark.read.parquet(path) if file_status(spark, path) else None
 
 
 def process_batch(batch: DataFrame, batch_id: int, catalogue_ids: DataFrame,

@@ -227,7 +227,7 @@ def test_every_warehouse_rule_is_counted(spark):
     movies = spark.createDataFrame([(1, "A (1995)", "Drama", 2), (1, "A again", "Drama", 3),
                                     (2, "x" * 256, None, 4)], MOVIES)
     got = {r["rule"]: (r["violations"], r["load_ok"]) for r in
-           wh.constraint_violations(raw, movies).collect()}
+           wh.constraint_violations(wh.tagged_ratings(raw, movies), movies).collect()}
     assert {k: v[0] for k, v in got.items()} == {
         "rating_not_null": 1, "rating_range": 2, "user_not_null": 1, "movie_not_null": 0,
         "movie_fk": 1, "rating_unique": 1, "movie_unique": 1, "title_not_null": 0,
@@ -282,3 +282,12 @@ def test_als_with_ids_beyond_32_bits(spark):
     assert abs(found[0]["rmse"] - found[1]["rmse"]) < 0.05
     users = mdl.train_model(large, rank=4, max_iter=2).users
     assert {r.user_id for r in users.collect()} == {u + far for u in range(12)}
+
+
+def test_top_n_of_a_model_without_factors(spark):
+    rows = [(u, m, float(1 + (u + m) % 5)) for u in range(4) for m in range(5)]
+    biases = mdl.bias_only(mdl.stand_in_model(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")))
+    found = rec.top_n(biases, biases.users.select("user_id"), biases.items.select("movie_id"), 2)
+    scored = {(r.user_id, r.movie_id): round(r.score, 2) for r in
+              mdl.score_pairs(biases, spark.createDataFrame([r[:2] for r in rows], "user_id long, movie_id long")).collect()}
+    assert found.count() == 8 and all(abs(scored[r.user_id, r.movie_id] - r.predicted_rating) < 1e-9 for r in found.collect())
