@@ -12,7 +12,7 @@ import importlib
 import inspect
 
 JOB_MODULES = ("warehouse", "catalogue", "profiling", "training", "recommend", "events", "io",
-               "retrain")
+               "retrain", "discovery", "live_model")
 
 
 def jobs() -> dict:
