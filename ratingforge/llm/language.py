@@ -177,8 +177,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     network = learn_languages(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.select(F.struct("*").alias("row"), language_of(network)("text")["lang_pred"].alias("found")) \
-        .where(F.col("found") != UNKNOWN)
+    # Called non-deterministic, the network is not run once for the filter and once more for the column.
+    predict = language_of(network).asNondeterministic()
+    found = docs.select(F.struct("*").alias("row"), predict("text")["lang_pred"].alias("found")).where(F.col("found") != UNKNOWN)
     return found.select(*[F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
