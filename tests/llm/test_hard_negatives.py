@@ -51,3 +51,31 @@ def test_without_usable_rows_or_anchors(spark):
     some = spark.createDataFrame([(1, [0.5], 1, None), (2, [0.5], 2, None)], VECTORS)
     assert mine_hard_negatives(some, F.lit(None).cast("boolean")).count() == 0
     assert mine_hard_negatives(some, F.lit(True)).count() == 0
+
+
+def test_only_scores_that_can_matter_are_looked_at_closely():
+    rng = np.random.default_rng(3)
+    scores = rng.integers(-40, 1000, (20, 30_000)).astype(np.float32)
+    looked_at = []
+
+    def counts(row, column):
+        looked_at.append(np.broadcast(row, column).size)
+        return column % 3 > 0
+
+    tops = np.array([[990.0, 500.0, np.nan]] * 20)
+    row, column = hard_negatives.best_inside(scores, counts, 50 * tops, 95 * tops, 3)
+    want = set()
+    for r in range(20):
+        for top in (990, 500):
+            inside = [c for c in range(30_000) if c % 3 and 50 * top <= 100 * scores[r, c] <= 95 * top]
+            want |= {(r, c) for c in sorted(inside, key=lambda c: (-scores[r, c], c))[:3]}
+    assert set(zip(row.tolist(), column.tolist())) == want
+    high = rng.integers(0, 10 ** 6, (20, 30_000)).astype(np.float32)
+    looked_at.clear()
+    hard_negatives.best_inside(high, counts, np.full((20, 1), -np.inf), np.full((20, 1), np.inf), 3)
+    assert sum(looked_at) < high.size / 10
+
+
+def test_long_vectors_are_multiplied_in_double_precision():
+    ones = np.full((1, 4), 2.0 ** 11)
+    assert hard_negatives.exact_type(ones, ones) is np.float64 and hard_negatives.exact_type(ones, ones / 2) is np.float32
