@@ -46,6 +46,27 @@ def test_similar_movies_equal_a_plain_loop(spark, monkeypatch, rated, tile_users
     assert np.array(sorted(map(tuple, found))) == pytest.approx(np.array(expected)) and len(expected) > 20
 
 
+@pytest.mark.parametrize("many", [8, 1])
+def test_users_with_many_ratings_are_multiplied_in_tiles(spark, monkeypatch, rated, many):
+    ratings = spark.createDataFrame([(*k, r) for k, r in rated.items()], TRIPLES)
+    users, items = prepare.encode_ids(ratings)
+    indexed = ratings.join(users, "user_id").join(items, "movie_id")
+    joined = sorted(map(tuple, similar.similar_movies(indexed).collect()))
+    monkeypatch.setattr(similar, "TILE_USERS", 7)
+    monkeypatch.setattr(similar, "TILE_MOVIES", 4)
+    monkeypatch.setattr(similar, "MANY_RATINGS", many)
+    assert np.array(sorted(map(tuple, similar.similar_movies(indexed).collect()))) == pytest.approx(np.array(joined))
+
+
+def test_movies_without_common_users_are_never_compared(spark, monkeypatch):
+    """Made-up ratings of 4000 groups of people who rated nothing in common."""
+    monkeypatch.setattr(similar, "multiplied_pairs", None)
+    rows = spark.range(4000 * 12).selectExpr("id div 2 as user_id", "(id div 12) * 2 + id % 2 as movie_id",
+                                             "1.0 + (id div 2 + id) % 2 as rating", "cast(id div 2 as int) as user_idx",
+                                             "cast((id div 12) * 2 + id % 2 as int) as item_idx")
+    assert similar.similar_movies(rows).count() == 0
+
+
 def test_similar_movies_of_nothing(spark):
     empty = spark.createDataFrame([], TRIPLES + ", user_idx int, item_idx int")
     assert similar.similar_movies(empty).count() == 0
