@@ -207,15 +207,18 @@ def reconcile(fact: DataFrame, copy: DataFrame) -> DataFrame:
     ours, theirs = F.col("in_fact"), ~F.col("in_fact")
 
     def row_of(side):
-        return F.max(F.when(side, F.struct("rating", "ts")))
+        return [F.max(F.when(side, F.col(c))) for c in ("rating", "ts")]
 
+    # Single numbers and no structs, for which Spark would sort the rows.
+    (fact_rating, fact_ts), (copy_rating, copy_ts) = row_of(ours), row_of(theirs)
     pairs = both.groupBy("user_id", "movie_id").agg(F.count_if(ours).alias("n_fact"), F.count_if(theirs).alias("n_copies"),
-                                                    row_of(ours).alias("fact"), row_of(theirs).alias("copy"))
+                                                    fact_rating.alias("fact_rating"), fact_ts.alias("fact_ts"),
+                                                    copy_rating.alias("copy_rating"), copy_ts.alias("copy_ts"))
+    same = F.col("fact_rating").eqNullSafe(F.col("copy_rating")) & F.col("fact_ts").eqNullSafe(F.col("copy_ts"))
     problem = F.when(F.col("n_copies") == 0, "missing").when(F.col("n_fact") == 0, "extra") \
-        .when(F.col("n_copies") > F.col("n_fact"), "repeated").when(~F.col("fact").eqNullSafe(F.col("copy")), "changed")
+        .when(F.col("n_copies") > F.col("n_fact"), "repeated").when(~same, "changed")
     return pairs.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
-        "user_id", "movie_id", "problem", "n_copies", F.col("fact.rating").alias("fact_rating"),
-        F.col("copy.rating").alias("copy_rating"))
+        "user_id", "movie_id", "problem", "n_copies", "fact_rating", "copy_rating")
 
 
 def problem_counts(differences: DataFrame) -> DataFrame:
