@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 
 import numpy as np
@@ -81,6 +82,15 @@ def test_search_scores_every_setting_after_its_passes(spark, rated):
     assert summary.count() == 8 and summary.where("best_rmse").count() == 1
 
 
+def test_only_the_last_factors_stay_on_disk(spark, rated):
+    work = spark.conf.get("ratingforge.work.dir")
+    before = len(glob.glob(f"{work}/factors-*"))
+    descent = Descent(spark.createDataFrame(rated, RATED), [Fit(2, 0.05, 0.02, 0)])
+    for _ in range(3):
+        descent.run_pass()
+    assert len(glob.glob(f"{work}/factors-*")) == before + 1 and descent.errors()[0][0] > 0
+
+
 def test_no_ratings_give_no_results(spark):
     assert tuning.grid_search(spark.createDataFrame([], RATED))[0].count() == 0
     descent = Descent(spark.createDataFrame([], RATED), [Fit(2, 0.01, 0.02)])
