@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ratingforge.operators import recommend as rec
+from ratingforge.operators.model import FactorModel
 
 
 @pytest.mark.parametrize("spread,shift,cells", [(0.3, 0.0, 3000), (1.0, 1.5, 3000), (0.3, 1.2, 700), (0.3, -4.0, 3000), (0.01, 0.0, 10 ** 7)])
@@ -41,3 +42,16 @@ def test_movies_out_of_reach_are_not_scored(monkeypatch):
     none = np.empty(0, np.int64)
     rec._reachable(np.full(50, 3.0), rng.normal(0, 0.05, (50, 4)), rng.normal(0, 0.5, 100_000), rng.normal(0, 0.05, (100_000, 4)), 10, none, none)
     assert sum(scored) < 50 * 100_000 / 20
+
+
+def test_scoring_is_spread_over_all_cores(spark):
+    users = spark.range(60).selectExpr("id AS user_id", "0.1D AS bias", "array(0.1D, 0.2D) AS factors")
+    items = spark.range(30).selectExpr("id AS movie_id", "id / 100D AS bias", "array(0.2D, 0.1D) AS factors")
+    # As large tables are joined: not by sending one of them to every executor.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = rec._shortlist(FactorModel(3.5, users, items, 2), users.select("user_id"), items.select("movie_id"), 5, None, None)
+        assert scored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
