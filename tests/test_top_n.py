@@ -55,3 +55,14 @@ def test_scoring_is_spread_over_all_cores(spark):
         assert scored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_movies_are_sorted_once_for_many_blocks_of_users():
+    rng = np.random.default_rng(8)
+    bias, q, none = rng.normal(0, 0.5, 2000), rng.normal(0, 0.1, (2000, 4)), np.empty(0, np.int64)
+    kept = rec._ByReach(bias, q)
+    for _ in range(20):
+        p = rng.normal(0, 0.1, (50, 4))
+        args = np.full(50, 3.0), p, bias, q, 10, none, none
+        assert set(zip(*rec._reachable(*args, kept))) == set(zip(*rec._reachable(*args)))
+    assert len(kept.orders) <= 4
