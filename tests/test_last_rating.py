@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ratingforge.operators import model
 from ratingforge.operators.warehouse import keep_last_rating
-from ratingforge.session import cut_lineage
+from ratingforge.session import PART_BYTES, cut_lineage, setting
 
 
 def test_rows_are_dealt_into_parts_before_they_are_combined(spark, tmp_path):
@@ -27,3 +27,19 @@ def test_user_biases_are_looked_up_without_sorting_the_ratings(spark, monkeypatc
     model.fit_biases(spark.createDataFrame([(1, 5, 3.0), (1, 6, 4.0), (2, 5, 1.0)], "user_id long, movie_id long, rating double"), passes=2)
     assert any("ShuffledHashJoin" in plan for plan in plans)
     assert not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_materialised_tables_have_small_parts(spark, monkeypatch):
+    name, sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def watched(df, *args, **kwargs):
+        sizes.append(spark.conf.get(name))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", watched)
+    usual = spark.conf.get(name)
+    assert cut_lineage(spark.range(3)).count() == 3 and spark.conf.get(name) == usual
+    with setting(spark, name, "1m"):
+        cut_lineage(spark.range(3))
+    assert sizes == [str(PART_BYTES), str(1 << 20)]
