@@ -91,6 +91,26 @@ def test_only_the_last_factors_stay_on_disk(spark, rated):
     assert len(glob.glob(f"{work}/factors-*")) == before + 1 and descent.errors()[0][0] > 0
 
 
+def test_search_holds_the_factors_of_few_fits_at_once(spark, rated, monkeypatch):
+    grid = {"n_factors": (2, 4), "n_epochs": (1, 2), "lr_all": (0.05,), "reg_all": (0.02, 0.04)}
+    folds, work = spark.createDataFrame(rated, RATED), spark.conf.get("ratingforge.work.dir")
+    together = {tuple(r)[:5]: tuple(r)[5:] for r in tuning.grid_search(folds, grid)[1].collect()}
+    before, most, sizes = len(glob.glob(f"{work}/factors-*")), 1500, []
+    run_pass, batches = Descent.run_pass, Descent.batches
+
+    def watched(descent):
+        run_pass(descent)
+        row = descent.state.selectExpr("sum(length(p)) + sum(length(q))").first()
+        sizes.append(row[0])
+
+    monkeypatch.setattr(Descent, "run_pass", watched)
+    monkeypatch.setattr(Descent, "batches", lambda descent, fits: batches(descent, fits, most))
+    apart = {tuple(r)[:5]: tuple(r)[5:] for r in tuning.grid_search(folds, grid)[1].collect()}
+    assert apart.keys() == together.keys() and len(sizes) > 2 and max(sizes) <= most
+    assert all(apart[key] == pytest.approx(together[key], abs=1e-6) for key in apart)
+    assert len(glob.glob(f"{work}/factors-*")) == before
+
+
 def test_no_ratings_give_no_results(spark):
     assert tuning.grid_search(spark.createDataFrame([], RATED))[0].count() == 0
     descent = Descent(spark.createDataFrame([], RATED), [Fit(2, 0.01, 0.02)])
