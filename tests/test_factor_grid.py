@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import glob
 import itertools
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ratingforge.operators import model, tuning
+from ratingforge.operators import descent, model, tuning
 from ratingforge.operators.descent import START_SPREAD, Descent, Fit
+from ratingforge.session import cut_lineage
 
 RATED = "user_id long, movie_id long, rating double, fold int"
 
@@ -111,6 +114,39 @@ def test_search_holds_the_factors_of_few_fits_at_once(spark, rated, monkeypatch)
     assert len(glob.glob(f"{work}/factors-*")) == before
 
 
+def test_ratings_of_a_popular_movie_need_few_turns_and_equal_single_steps(monkeypatch):
+    monkeypatch.setattr(descent, "LONG_ROW", 500, raising=False)
+    rng, n, users = np.random.default_rng(5), 3000, 1500
+    rows = pd.DataFrame({"user": rng.integers(0, users, n), "movie": np.where(rng.random(n) < 0.6, 3, rng.integers(0, 9, n)),
+                         "rating": rng.integers(1, 11, n) / 2, "fold": 0, "shuffled": rng.permutation(n),
+                         "user_block": 0, "movie_block": 0})
+    user, movie, rating, _, turn = descent.unpack_tile(descent.pack_tile(rows).iloc[0].to_dict())
+    assert len(user) == n and len(np.unique(turn)) < (movie == 3).sum()
+    p, q = (rng.normal(0, 0.1, (2, size, 6)).astype(np.float32) for size in (users, 9))
+    lr, reg = np.array([0.005, 0.05]), np.array([0.02, 0.1])
+    plain_p, plain_q = p.astype(float), q.astype(float)
+    descent.descend(p, q, user, movie, rating, turn, 3.0, lr, reg)
+    for fit, (u, m, r) in itertools.product(range(2), zip(user, movie, rating)):
+        pu, qi = plain_p[fit, u].copy(), plain_q[fit, m].copy()
+        error = lr[fit] * (r - 3.0 - pu[0] - qi[0] - pu[1:] @ qi[1:])
+        plain_p[fit, u] = pu * (1 - lr[fit] * reg[fit]) + error * np.r_[1, qi[1:]]
+        plain_q[fit, m] = qi * (1 - lr[fit] * reg[fit]) + error * np.r_[1, pu[1:]]
+    assert np.allclose(p, plain_p, atol=1e-5) and np.allclose(q, plain_q, atol=1e-5)
+
+
+def test_a_materialised_table_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    kept = cut_lineage(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and kept.count() == 7
+
+
 def test_no_ratings_give_no_results(spark):
     assert tuning.grid_search(spark.createDataFrame([], RATED))[0].count() == 0
     descent = Descent(spark.createDataFrame([], RATED), [Fit(2, 0.01, 0.02)])
